@@ -30,9 +30,17 @@ def round_cents(c: str | Column) -> Column:
     return F.round(col(c), 2).cast(CENTS)
 
 
-def round_ratio(c: str | Column, places: int) -> Column:
-    """Round a ratio as a double to ``places`` decimals, halves up."""
-    return F.round(col(c).cast("double"), places)
+def round_half_up(c: str | Column, places: int) -> Column:
+    """Round a double to ``places`` decimals, halves up, as its decimal text reads.
+
+    ``round`` on a double works on the binary value, so 2 + 1.65 * 1 (stored
+    as 3.64999...) would give 3.6. Passing through a 12-place decimal first
+    rounds the value as written, 3.65, to 3.7. NaN and infinities give NULL.
+    """
+    return F.round(col(c).cast("double").try_cast("decimal(38,12)"), places).cast("double")
+
+
+round_ratio = round_half_up
 
 
 def exact_sum(c: str | Column) -> Column:

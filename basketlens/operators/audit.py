@@ -50,3 +50,45 @@ def cleaning_audit(customers: DataFrame, products: DataFrame, shop_orders: DataF
                 F.count(F.lit(1)) - dedup_order_items(order_items).agg(F.count(F.lit(1))).scalar()),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect) for the tests. Name duplicates group by the stripped lower-case
+# name, which groups exactly as the capitalised form does.
+
+_STRIP = r"regexp_replace({c}, '^[\s\x0b\x1c-\x1f\x85\p{{Z}}]+|[\s\x0b\x1c-\x1f\x85\p{{Z}}]+$', '', 'g')"
+
+CLEANING_AUDIT_SQL = """
+WITH kept AS (
+    SELECT lower(""" + _STRIP.format(c="customer_name") + """) AS name_key,
+           lower(""" + _STRIP.format(c="email_addr") + """) AS email_clean
+    FROM legacy_customers
+    WHERE NOT (customer_name IS NULL AND email_addr IS NULL AND signup_dt IS NULL AND home_city IS NULL
+               AND marketing_segment IS NULL)
+      AND NOT (COALESCE(contains(lower(customer_name), 'test'), FALSE)
+               OR COALESCE(contains(lower(email_addr), 'test'), FALSE))
+), quartiles AS (
+    SELECT CAST(ROUND(quantile_cont(CAST(unit_price AS DOUBLE), 0.25), 4) AS DECIMAL(28,4)) AS q1,
+           CAST(ROUND(quantile_cont(CAST(unit_price AS DOUBLE), 0.75), 4) AS DECIMAL(28,4)) AS q3
+    FROM products
+)
+SELECT 'customers_rows' AS metric, COUNT(*) AS value FROM customers
+UNION ALL SELECT 'products_rows', COUNT(*) FROM products
+UNION ALL SELECT 'shop_orders_rows', COUNT(*) FROM shop_orders
+UNION ALL SELECT 'order_items_rows', COUNT(*) FROM order_items
+UNION ALL SELECT 'reviews_rows', COUNT(*) FROM reviews
+UNION ALL SELECT 'legacy_rows', COUNT(*) FROM legacy_customers
+UNION ALL SELECT 'catalog_rows', COUNT(*) FROM supplier_catalog
+UNION ALL SELECT 'legacy_junk_dropped', (SELECT COUNT(*) FROM legacy_customers) - (SELECT COUNT(*) FROM kept)
+UNION ALL SELECT 'legacy_repeated_emails', COUNT(email_clean) - COUNT(DISTINCT email_clean) FROM kept
+UNION ALL SELECT 'legacy_name_duplicates', COALESCE(SUM(n), 0) FROM (
+    SELECT COUNT(*) AS n FROM kept WHERE email_clean IS NULL GROUP BY name_key HAVING COUNT(*) >= 2)
+UNION ALL SELECT 'reviews_with_text', COUNT(review_text) FROM reviews
+UNION ALL SELECT 'price_outliers', COUNT(*) FROM products p, quartiles q
+    WHERE p.unit_price < q.q1 - 1.5 * (q.q3 - q.q1) OR p.unit_price > q.q3 + 1.5 * (q.q3 - q.q1)
+UNION ALL SELECT 'products_only_in_shop', COUNT(*) FROM products
+    WHERE product_id NOT IN (SELECT SKU FROM supplier_catalog)
+UNION ALL SELECT 'skus_only_in_catalog', COUNT(*) FROM supplier_catalog
+    WHERE SKU NOT IN (SELECT product_id FROM products)
+UNION ALL SELECT 'duplicate_order_lines', (SELECT COUNT(*) FROM order_items) - (
+    SELECT COUNT(*) FROM (SELECT DISTINCT order_id, product_id, quantity, unit_price, discount FROM order_items))
+"""

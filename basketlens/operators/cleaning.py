@@ -118,3 +118,59 @@ def clean_order_items(order_items: DataFrame) -> DataFrame:
 def completed_orders(shop_orders: DataFrame, status: str = "completed") -> DataFrame:
     """Orders whose status is exactly ``status`` (case and spaces count)."""
     return shop_orders.where(F.col("status") == F.lit(status))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views under their own names), used by the tests
+# to cross-check the DataFrame operators.
+
+DEDUP_ORDER_ITEMS_SQL = """
+SELECT MIN(order_item_id) AS order_item_id, order_id, product_id, quantity, unit_price, discount
+FROM order_items
+GROUP BY order_id, product_id, quantity, unit_price, discount
+"""
+
+CLEAN_ORDER_ITEMS_SQL = f"""
+SELECT order_item_id, order_id, product_id, quantity, unit_price, discount,
+       quantity < 0 AS is_return,
+       CAST(quantity * unit_price * (1 - discount) AS DECIMAL(38,4)) AS net_revenue
+FROM ({DEDUP_ORDER_ITEMS_SQL}) d
+"""
+
+LINE_MEASURES_SQL = """
+SELECT order_item_id, quantity, quantity < 0 AS is_return,
+       CAST(quantity * unit_price * (1 - discount) AS DECIMAL(38,4)) AS net_revenue
+FROM order_items
+"""
+
+COMPLETED_ORDERS_SQL = "SELECT * FROM shop_orders WHERE status = 'completed'"
+
+IMPUTE_MEDIAN_SQL = """
+SELECT customer_id, COALESCE(age, (SELECT median(age) FROM customers)) AS age, age IS NULL AS age_was_missing
+FROM customers
+"""
+
+FILL_UNKNOWN_SQL = """
+SELECT customer_id, COALESCE(city, 'Unknown') AS city, COALESCE(gender, 'Unknown') AS gender FROM customers
+"""
+
+CLEAN_CUSTOMERS_SQL = """
+SELECT customer_id, name, email, signup_date, COALESCE(city, 'Unknown') AS city, country,
+       COALESCE(age, (SELECT median(age) FROM customers)) AS age, COALESCE(gender, 'Unknown') AS gender,
+       age IS NULL AS age_was_missing
+FROM customers
+"""
+
+REVIEWS_WITH_TEXT_SQL = "SELECT * FROM reviews WHERE review_text IS NOT NULL"
+
+PRICE_QUARTILES_SQL = """
+SELECT CAST(ROUND(quantile_cont(CAST(unit_price AS DOUBLE), 0.25), 4) AS DECIMAL(28,4)) AS q1,
+       CAST(ROUND(quantile_cont(CAST(unit_price AS DOUBLE), 0.75), 4) AS DECIMAL(28,4)) AS q3
+FROM products
+"""
+
+FLAG_PRICE_OUTLIERS_SQL = f"""
+SELECT p.product_id, p.unit_price,
+       COALESCE(p.unit_price < q.q1 - 1.5 * (q.q3 - q.q1) OR p.unit_price > q.q3 + 1.5 * (q.q3 - q.q1), FALSE)
+           AS price_outlier
+FROM products p, ({PRICE_QUARTILES_SQL}) q
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from basketlens.operators.timeseries import MONTHLY_REVENUE_CTE, CATEGORY_MONTH_REVENUE_SQL
 
 
 def indexed_series(monthly: DataFrame, key: str | None = None) -> DataFrame:
@@ -87,3 +88,52 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 2, z: float = 1.96) -> D
         F.when(bound, point + F.lit(z) * se).alias("upper_95"),
         "r_squared",
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+def _series_cte(source: str, key: str | None = None) -> str:
+    part = f"PARTITION BY {key} " if key else ""
+    keep = f"{key}, " if key else ""
+    return f""", series AS (
+    SELECT {keep}month, CAST(revenue AS DOUBLE) AS y,
+           CAST(ROW_NUMBER() OVER ({part}ORDER BY month) - 1 AS DOUBLE) AS x
+    FROM {source}
+), fit AS (
+    SELECT {keep}COUNT(*) AS n_months,
+           CASE WHEN COUNT(*) >= 2 THEN regr_intercept(y, x) END AS intercept,
+           CASE WHEN COUNT(*) >= 2 THEN regr_slope(y, x) END AS slope,
+           CASE WHEN COUNT(*) >= 2 THEN regr_r2(y, x) END AS r_squared,
+           regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy, regr_avgx(y, x) AS avgx
+    FROM series {"GROUP BY " + key if key else ""}
+)"""
+
+
+
+FIT_TREND_SQL = "WITH" + MONTHLY_REVENUE_CTE + _series_cte("monthly") + """
+SELECT n_months, intercept, slope, r_squared FROM fit
+"""
+
+FITTED_TREND_SQL = "WITH" + MONTHLY_REVENUE_CTE + _series_cte("monthly") + """
+SELECT CAST(s.x AS INTEGER) AS month_index, s.month, s.y AS revenue,
+       f.intercept + f.slope * s.x AS fitted, s.y - (f.intercept + f.slope * s.x) AS residual
+FROM series s, fit f
+"""
+
+REVENUE_FORECAST_SQL = "WITH" + MONTHLY_REVENUE_CTE + _series_cte("monthly") + """
+SELECT CAST(h.idx AS INTEGER) AS month_index,
+       f.intercept + f.slope * h.idx AS point_forecast,
+       CASE WHEN f.n_months >= 3 THEN f.intercept + f.slope * h.idx - 1.96 * sqrt(
+           GREATEST(f.syy - f.slope * f.sxy, 0) / (f.n_months - 2)
+           * (1 + 1.0 / f.n_months + (h.idx - f.avgx) * (h.idx - f.avgx) / f.sxx)) END AS lower_95,
+       CASE WHEN f.n_months >= 3 THEN f.intercept + f.slope * h.idx + 1.96 * sqrt(
+           GREATEST(f.syy - f.slope * f.sxy, 0) / (f.n_months - 2)
+           * (1 + 1.0 / f.n_months + (h.idx - f.avgx) * (h.idx - f.avgx) / f.sxx)) END AS upper_95,
+       f.r_squared
+FROM fit f, (SELECT n_months AS idx FROM fit UNION ALL SELECT n_months + 1 FROM fit) h
+"""
+
+
+
+CATEGORY_TREND_FITS_SQL = ("WITH grid AS (" + CATEGORY_MONTH_REVENUE_SQL + ")" + _series_cte("grid", "category")
+                           + " SELECT category, n_months, intercept, slope, r_squared FROM fit")

@@ -63,3 +63,32 @@ def catalog_mismatches(products: DataFrame, catalog: DataFrame) -> DataFrame:
     sku_ids = catalog.select(F.col("SKU").alias("product_id"))
     return (shop_ids.join(sku_ids, "product_id", "left_anti").withColumn("side", F.lit("left_only"))
             .unionByName(sku_ids.join(shop_ids, "product_id", "left_anti").withColumn("side", F.lit("right_only"))))
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+SALES_FACT_SQL = """
+WITH lines AS (
+    SELECT MIN(order_item_id) AS order_item_id, order_id, product_id, quantity, unit_price, discount
+    FROM order_items GROUP BY order_id, product_id, quantity, unit_price, discount
+)
+SELECT l.order_item_id, l.order_id, o.customer_id, o.order_date, o.status, l.product_id, p.category,
+       l.quantity, l.unit_price, l.discount, p.cost,
+       CAST(l.quantity * l.unit_price * (1 - l.discount) AS DECIMAL(38,4)) AS net_revenue
+FROM lines l JOIN shop_orders o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.product_id
+"""
+
+MERGE_PRODUCT_CATALOG_SQL = """
+SELECT COALESCE(p.product_id, c.SKU) AS product_id, p.name, p.category, p.unit_price, p.cost,
+       c.item_name AS catalog_name, c.dept AS catalog_category, c.list_price_usd AS catalog_price,
+       c.in_stock_units AS stock_units,
+       CASE WHEN p.product_id IS NOT NULL AND c.SKU IS NOT NULL THEN 'both'
+            WHEN p.product_id IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS merge_side
+FROM products p FULL OUTER JOIN supplier_catalog c ON c.SKU = p.product_id
+"""
+
+CATALOG_MISMATCHES_SQL = """
+SELECT product_id, 'left_only' AS side FROM products WHERE product_id NOT IN (SELECT SKU FROM supplier_catalog)
+UNION ALL
+SELECT SKU AS product_id, 'right_only' AS side FROM supplier_catalog WHERE SKU NOT IN (SELECT product_id FROM products)
+"""

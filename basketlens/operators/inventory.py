@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import month_start
+from basketlens.functions.money import round_half_up
 from basketlens.functions.stats import stratified_normal_draws
+from basketlens.operators.timeseries import COMPLETED_LINES_CTE
 
 SAFETY_FACTOR = 1.65   # about the 95th percentile of the normal distribution
 TRIALS = 5000
@@ -26,7 +28,7 @@ def demand_stats(lines: DataFrame) -> DataFrame:
 
 
 def _reorder_point() -> F.Column:
-    return F.round(F.col("mean_monthly_demand") + F.lit(SAFETY_FACTOR) * F.col("std_monthly_demand"), 1)
+    return round_half_up(F.col("mean_monthly_demand") + F.lit(SAFETY_FACTOR) * F.col("std_monthly_demand"), 1)
 
 
 def reorder_points(stats: DataFrame) -> DataFrame:
@@ -53,9 +55,9 @@ def _with_risk(df: DataFrame, draws: F.Column, trials: int) -> DataFrame:
     return (df.withColumn("_draws", draws)
             .withColumn("_p", p)
             .withColumns({
-                "stockout_probability": F.round("_p", 4),
-                "ci_95_lower": F.round(F.greatest(F.col("_p") - half, F.lit(0.0)), 4),
-                "ci_95_upper": F.round(F.least(F.col("_p") + half, F.lit(1.0)), 4),
+                "stockout_probability": round_half_up("_p", 4),
+                "ci_95_lower": round_half_up(F.greatest(F.col("_p") - half, F.lit(0.0)), 4),
+                "ci_95_upper": round_half_up(F.least(F.col("_p") + half, F.lit(1.0)), 4),
             })
             .drop("_draws", "_p"))
 
@@ -74,7 +76,7 @@ def stockout_risk(stats: DataFrame, catalog: DataFrame, trials: int = TRIALS, se
     """
     draws = demand_draws(stats.sparkSession, trials, seed)
     risk = _with_risk(stats.join(_stock(catalog), "product_id"), draws, trials)
-    return (risk.select("product_id", "stock", F.round("mean_monthly_demand", 1).alias("mean_monthly_demand"),
+    return (risk.select("product_id", "stock", round_half_up("mean_monthly_demand", 1).alias("mean_monthly_demand"),
                         "stockout_probability", "ci_95_lower", "ci_95_upper",
                         _reorder_point().alias("recommended_reorder_point"))
             .orderBy(F.desc("stockout_probability"), "product_id"))
@@ -101,3 +103,22 @@ def top_demand_stockout(stats: DataFrame, catalog: DataFrame, n: int = 3, trials
     return (_with_risk(stocked, draws, trials)
             .select("product_id", "stock", "mean_monthly_demand", "stockout_probability",
                     "ci_95_lower", "ci_95_upper"))
+
+
+# Reference SQL (DuckDB dialect) for the tests. Stockout probabilities are Monte Carlo estimates and
+# are checked against the exact normal tail instead.
+
+
+DEMAND_STATS_CTE = COMPLETED_LINES_CTE + """, monthly_units AS (
+    SELECT product_id, date_trunc('month', order_date) AS month, CAST(SUM(quantity) AS BIGINT) AS units
+    FROM completed_lines WHERE quantity > 0 GROUP BY 1, 2
+), stats AS (
+    SELECT product_id, COUNT(*) AS months, AVG(units) AS mean_monthly_demand,
+           stddev_samp(units) AS std_monthly_demand
+    FROM monthly_units GROUP BY product_id HAVING COUNT(*) >= 2
+)"""
+
+DEMAND_STATS_SQL = "WITH" + DEMAND_STATS_CTE + " SELECT * FROM stats"
+REORDER_POINTS_SQL = ("WITH" + DEMAND_STATS_CTE
+                      + " SELECT product_id, CAST(round(CAST(mean_monthly_demand + 1.65 * std_monthly_demand"
+                        " AS DECIMAL(38,12)), 1) AS DOUBLE) AS recommended_reorder_point FROM stats")

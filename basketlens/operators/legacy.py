@@ -111,3 +111,49 @@ def clean_legacy_customers(legacy: DataFrame) -> DataFrame:
     prepared = prepare_legacy(legacy).select(
         "name", "email", "signup_dt", "city", "segment", "signup_date", "name_clean", "email_clean")
     return dedup_keep_latest(prepared)
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+PARSED_SIGNUP_DATE_SQL = """
+CASE
+  WHEN regexp_full_match(signup_dt, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+    THEN CAST(try_strptime(signup_dt, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match(signup_dt, '[A-Za-z]+ [0-9]{1,2}, [0-9]{4}')
+       AND lower(split_part(signup_dt, ' ', 1)) IN ('january', 'february', 'march', 'april', 'may', 'june', 'july',
+                                                     'august', 'september', 'october', 'november', 'december')
+    THEN CAST(try_strptime(signup_dt, '%B %d, %Y') AS DATE)
+  WHEN regexp_full_match(signup_dt, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+    THEN CAST(try_strptime(signup_dt, '%m/%d/%Y') AS DATE)
+  WHEN regexp_full_match(signup_dt, '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}')
+    THEN CAST(try_strptime(signup_dt, '%d-%b-%Y') AS DATE)
+END
+"""
+
+PARSE_MIXED_DATES_SQL = f"""
+SELECT signup_dt AS raw_value, {PARSED_SIGNUP_DATE_SQL} AS signup_date
+FROM (SELECT DISTINCT signup_dt FROM legacy_customers)
+"""
+
+UNPARSED_DATES_SQL = f"""
+SELECT signup_dt AS raw_value, COUNT(*) AS n
+FROM legacy_customers
+WHERE ({PARSED_SIGNUP_DATE_SQL}) IS NULL
+GROUP BY signup_dt
+"""
+
+NORMALIZE_HEADERS_SQL = """
+SELECT customer_name AS name, email_addr AS email, signup_dt, home_city AS city, marketing_segment AS segment
+FROM legacy_customers
+"""
+
+DROP_BLANK_ROWS_SQL = """
+SELECT * FROM legacy_customers
+WHERE NOT (customer_name IS NULL AND email_addr IS NULL AND signup_dt IS NULL AND home_city IS NULL
+           AND marketing_segment IS NULL)
+"""
+
+DROP_TEST_ACCOUNTS_SQL = """
+SELECT * FROM legacy_customers
+WHERE NOT (COALESCE(contains(lower(customer_name), 'test'), FALSE) OR COALESCE(contains(lower(email_addr), 'test'), FALSE))
+"""

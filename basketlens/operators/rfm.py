@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.money import EXACT
 from basketlens.functions.stats import count_at_or_below, exact_quantiles
+from basketlens.operators.timeseries import COMPLETED_LINES_CTE
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
@@ -72,3 +73,43 @@ def rfm_segments(lines: DataFrame) -> DataFrame:
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Customers per segment, largest first."""
     return segments.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "segment")
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+
+RFM_METRICS_CTE = COMPLETED_LINES_CTE + """, rfm_base AS (
+    SELECT customer_id, MAX(order_date) AS last_order_date, COUNT(DISTINCT order_id) AS frequency,
+           CAST(SUM(net_revenue) AS DECIMAL(38,4)) AS monetary
+    FROM completed_lines GROUP BY customer_id
+), rfm AS (
+    SELECT *, CAST(date_diff('day', last_order_date, (SELECT MAX(order_date) FROM completed_lines) + 1) AS INTEGER)
+              AS recency
+    FROM rfm_base
+), cutoffs AS (
+    SELECT list_transform(quantile_cont(CAST(recency AS DOUBLE), [0.2, 0.4, 0.6, 0.8]),
+                          lambda x: CAST(round(x, 6) AS DECIMAL(28,6))) AS r,
+           list_transform(quantile_cont(CAST(frequency AS DOUBLE), [0.2, 0.4, 0.6, 0.8]),
+                          lambda x: CAST(round(x, 6) AS DECIMAL(28,6))) AS f,
+           list_transform(quantile_cont(CAST(monetary AS DOUBLE), [0.2, 0.4, 0.6, 0.8]),
+                          lambda x: CAST(round(x, 6) AS DECIMAL(28,6))) AS m
+    FROM rfm
+), scored AS (
+    SELECT rfm.*,
+           CAST(5 - len(list_filter(c.r, lambda x: x <= rfm.recency)) AS INTEGER) AS r_score,
+           CAST(1 + len(list_filter(c.f, lambda x: x <= rfm.frequency)) AS INTEGER) AS f_score,
+           CAST(1 + len(list_filter(c.m, lambda x: x <= rfm.monetary)) AS INTEGER) AS m_score
+    FROM rfm, cutoffs c
+), segments AS (
+    SELECT customer_id, last_order_date, frequency, monetary, recency, r_score, f_score, m_score,
+           r_score + f_score + m_score AS rfm_score,
+           CASE WHEN r_score + f_score + m_score >= 13 THEN 'Champions'
+                WHEN r_score + f_score + m_score >= 10 THEN 'Loyal'
+                WHEN r_score + f_score + m_score >= 7 THEN 'At Risk' ELSE 'Lost' END AS segment
+    FROM scored
+)"""
+
+RFM_METRICS_SQL = "WITH" + RFM_METRICS_CTE + " SELECT customer_id, last_order_date, frequency, monetary, recency FROM rfm"
+RFM_QUINTILE_SCORES_SQL = "WITH" + RFM_METRICS_CTE + " SELECT customer_id, r_score, f_score, m_score FROM scored"
+RFM_SEGMENTS_SQL = "WITH" + RFM_METRICS_CTE + " SELECT * FROM segments"
+SEGMENT_COUNTS_SQL = "WITH" + RFM_METRICS_CTE + " SELECT segment, COUNT(*) AS n FROM segments GROUP BY segment"

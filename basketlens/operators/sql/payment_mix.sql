@@ -6,6 +6,6 @@ WITH counts AS (
     GROUP BY c.country, o.payment_method
 )
 SELECT country, payment_method, n,
-       ROUND(CAST(n AS DOUBLE) / CAST(SUM(n) OVER (PARTITION BY country) AS DOUBLE), 3) AS share
+       CAST(ROUND(CAST(CAST(n AS DOUBLE) / CAST(SUM(n) OVER (PARTITION BY country) AS DOUBLE) AS DECIMAL(38,12)), 3) AS DOUBLE) AS share
 FROM counts
 ORDER BY country, n DESC, payment_method

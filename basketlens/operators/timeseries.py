@@ -130,3 +130,74 @@ def seasonal_average(monthly: DataFrame) -> DataFrame:
     return (monthly.groupBy(F.date_format("month", "MMMM").alias("calendar_month"))
             .agg(F.avg(F.col("revenue").cast("double")).alias("revenue"))
             .orderBy(F.desc("revenue")))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views under their own names) for the tests.
+
+COMPLETED_LINES_CTE = """
+lines AS (
+    SELECT MIN(order_item_id) AS order_item_id, order_id, product_id, quantity, unit_price, discount
+    FROM order_items GROUP BY order_id, product_id, quantity, unit_price, discount
+), completed_lines AS (
+    SELECT l.*, CAST(l.quantity * l.unit_price * (1 - l.discount) AS DECIMAL(38,4)) AS net_revenue,
+           o.customer_id, o.order_date
+    FROM lines l JOIN shop_orders o ON o.order_id = l.order_id
+    WHERE o.status = 'completed'
+)"""
+
+CATEGORY_MONTH_CELLS_CTE = COMPLETED_LINES_CTE + """, cells AS (
+    SELECT p.category, CAST(date_trunc('month', c.order_date) AS DATE) AS month,
+           CAST(SUM(c.net_revenue) AS DECIMAL(38,4)) AS revenue
+    FROM completed_lines c JOIN products p ON p.product_id = c.product_id
+    WHERE p.category IS NOT NULL
+    GROUP BY 1, 2
+)"""
+
+MONTHLY_REVENUE_CTE = CATEGORY_MONTH_CELLS_CTE + """, monthly AS (
+    SELECT month, CAST(SUM(revenue) AS DECIMAL(38,4)) AS revenue FROM cells GROUP BY month
+)"""
+
+CATEGORY_MONTH_REVENUE_SQL = "WITH" + CATEGORY_MONTH_CELLS_CTE + """
+SELECT g.category, g.month, CAST(COALESCE(cells.revenue, 0) AS DECIMAL(38,4)) AS revenue
+FROM (SELECT c.category, m.month
+      FROM (SELECT DISTINCT category FROM cells) c CROSS JOIN (SELECT DISTINCT month FROM cells) m) g
+LEFT JOIN cells ON cells.category = g.category AND cells.month = g.month
+"""
+
+MONTHLY_REVENUE_SQL = "WITH" + MONTHLY_REVENUE_CTE + " SELECT month, revenue FROM monthly"
+
+ROLLING_REVENUE_SQL = "WITH" + MONTHLY_REVENUE_CTE + """
+SELECT month, revenue,
+       CASE WHEN COUNT(*) OVER w = 3 THEN AVG(CAST(revenue AS DOUBLE)) OVER w END AS rolling_avg
+FROM monthly
+WINDOW w AS (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+REVENUE_PEAK_TROUGH_SQL = "WITH" + MONTHLY_REVENUE_CTE + """
+SELECT * FROM (SELECT 'peak' AS kind, month, revenue FROM monthly ORDER BY revenue DESC, month LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'trough' AS kind, month, revenue FROM monthly ORDER BY revenue ASC, month LIMIT 1)
+"""
+
+SEASONAL_AVERAGE_SQL = "WITH" + MONTHLY_REVENUE_CTE + """
+SELECT strftime(month, '%B') AS calendar_month, AVG(CAST(revenue AS DOUBLE)) AS revenue
+FROM monthly GROUP BY 1
+"""
+
+WEEKLY_PAIRS_CTE = """
+weeks AS (
+    SELECT CAST(session_date AS DATE) + CAST((7 - isodow(CAST(session_date AS DATE))) AS INTEGER) AS week_ending,
+           customer_id
+    FROM web_sessions
+), counts AS (
+    SELECT week_ending, COUNT(DISTINCT customer_id) AS active_customers FROM weeks GROUP BY week_ending
+)"""
+
+WEEKLY_ACTIVE_CUSTOMERS_SQL = "WITH" + WEEKLY_PAIRS_CTE + """, calendar AS (
+    SELECT CAST(unnest(generate_series(CAST(MIN(week_ending) AS TIMESTAMP), CAST(MAX(week_ending) AS TIMESTAMP),
+                                       INTERVAL 7 DAY)) AS DATE) AS week_ending
+    FROM weeks
+)
+SELECT c.week_ending, CAST(COALESCE(n.active_customers, 0) AS BIGINT) AS active_customers
+FROM calendar c LEFT JOIN counts n ON n.week_ending = c.week_ending
+"""

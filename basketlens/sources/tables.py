@@ -115,3 +115,22 @@ def read_legacy_export(spark: SparkSession, path: str, fmt: str = "parquet",
     else:
         raw = spark.read.schema(LEGACY_CUSTOMERS).parquet(path)
     return nullify_tokens(raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns]), tokens)
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+INGEST_CORE_TABLES_SQL = """
+SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM customers
+UNION ALL SELECT 'products', COUNT(*) FROM products
+UNION ALL SELECT 'shop_orders', COUNT(*) FROM shop_orders
+UNION ALL SELECT 'order_items', COUNT(*) FROM order_items
+UNION ALL SELECT 'reviews', COUNT(*) FROM reviews
+UNION ALL SELECT 'web_sessions', COUNT(*) FROM web_sessions
+"""
+
+_TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+
+READ_LEGACY_EXPORT_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN NULL ELSE {c} END AS {c}"
+    for c in ("customer_name", "email_addr", "signup_dt", "home_city", "marketing_segment")
+) + " FROM legacy_customers"

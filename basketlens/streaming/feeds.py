@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from basketlens.functions.dates import month_start, week_ending
 from basketlens.functions.money import EXACT, net_revenue
 from basketlens.operators.cleaning import LINE_CONTENT, completed_orders
+from basketlens.operators.timeseries import CATEGORY_MONTH_CELLS_CTE, WEEKLY_PAIRS_CTE
 
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -104,3 +105,19 @@ def ingest_exactly_once(feed: DataFrame, target: str, checkpoint: str, available
     if available_now:
         query.awaitTermination()
     return query
+
+
+# Reference SQL (DuckDB dialect) for the tests: the final state of each stream after the whole feed.
+STREAMING_WEEKLY_ACTIVE_CUSTOMERS_SQL = ("WITH" + WEEKLY_PAIRS_CTE
+                                        + " SELECT week_ending, active_customers FROM counts WHERE active_customers > 0")
+
+STREAMING_CATEGORY_MONTH_REVENUE_SQL = "WITH" + CATEGORY_MONTH_CELLS_CTE + " SELECT * FROM cells"
+
+STREAMING_SESSION_ENGAGEMENT_SQL = """
+SELECT device, COUNT(*) AS sessions, AVG(duration_minutes) AS avg_duration_minutes,
+       AVG(CAST(pages_viewed AS DOUBLE)) AS avg_pages_viewed
+FROM (SELECT * FROM web_sessions QUALIFY ROW_NUMBER() OVER (PARTITION BY session_id) = 1)
+GROUP BY device
+"""
+
+INCREMENTAL_ORDER_LINES_INGEST_SQL = "SELECT * FROM order_items"
