@@ -16,12 +16,7 @@ TABLES = ("customers", "products", "shop_orders", "order_items", "reviews", "web
 
 def data_root(scale: str) -> str:
     """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or ``odd`` under TEST_DATA_DIR."""
-    base = Path(os.environ["TEST_DATA_DIR"])
-    candidates = [base / scale, base.parent / scale]
-    for c in candidates:
-        if (c / "order_items.parquet").exists():
-            return str(c)
-    raise FileNotFoundError(f"no tables for {scale} under {base}")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
