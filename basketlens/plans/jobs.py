@@ -299,13 +299,13 @@ def product_similarity(spark, root):
 
 
 def recommend_products(spark, root, customer_id: int = DEFAULT_RECOMMEND_CUSTOMER):
-    matrix = purchase_matrix(spark, root)
-    return recommend.recommend_products(matrix, recommend.product_similarity(matrix), customer_id)
+    # The matrix feeds several size checks and the plan itself; keep one copy of it.
+    return recommend.recommend_products(purchase_matrix(spark, root).persist(), customer_id)
 
 
 def recommend_batch(spark, root):
-    matrix = purchase_matrix(spark, root)
-    return recommend.recommend(matrix, recommend.product_similarity(matrix))
+    matrix = purchase_matrix(spark, root).persist()
+    return recommend.recommend(matrix, recommend.product_similarity(matrix).persist())
 
 
 # Inventory ---------------------------------------------------------------------------------------
