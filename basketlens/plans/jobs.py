@@ -299,13 +299,12 @@ def product_similarity(spark, root):
 
 
 def recommend_products(spark, root, customer_id: int = DEFAULT_RECOMMEND_CUSTOMER):
-    # The matrix feeds several size checks and the plan itself; keep one copy of it.
-    return recommend.recommend_products(purchase_matrix(spark, root).persist(), customer_id)
+    return recommend.recommend_products(purchase_matrix(spark, root), customer_id)
 
 
 def recommend_batch(spark, root):
-    matrix = purchase_matrix(spark, root).persist()
-    return recommend.recommend(matrix, recommend.product_similarity(matrix).persist())
+    matrix = purchase_matrix(spark, root)
+    return recommend.recommend(matrix, recommend.product_similarity(matrix))
 
 
 # Inventory ---------------------------------------------------------------------------------------
