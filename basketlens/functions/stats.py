@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -85,3 +88,58 @@ def stratified_normal_draws(trial: Column, trials: int, seed: int) -> Column:
     """
     u = (trial.cast("double") + hashed_uniform(seed, trial, 1)) / F.lit(float(trials))
     return inverse_normal_cdf(u)
+
+
+def selected_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: int = 10000) -> list:
+    """Exact interpolated quantiles (positions ``p * (n - 1)``) without one task holding every value.
+
+    Exact selection in three small passes: the row count; sketch quantiles
+    (``percentile_approx``, rank error at most n / accuracy) that bracket each
+    wanted rank; then one aggregate that counts the values below each bracket
+    and collects only the values inside it (a few times n / accuracy each).
+    The k-th value is picked from its bracket by rank, and the quantile is
+    interpolated in the column's own type, so decimals stay exact. A bracket
+    that misses its rank is widened to the whole range and the pass repeated.
+    Returns Python values (None for an empty column).
+    """
+    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return [None for _ in probs]
+    positions = [Decimal(str(p)) * (n - 1) for p in probs]
+    ranks = sorted({math.floor(pos) for pos in positions} | {math.ceil(pos) for pos in positions})
+    margin = 3 * (n // accuracy + 1)
+    fractions = [min(max(r - margin, 0), n - 1) / max(n - 1, 1) for r in ranks]
+    fractions += [min(max(r + margin, 0), n - 1) / max(n - 1, 1) for r in ranks]
+    sketch = values.agg(F.percentile_approx("v", [float(f) for f in fractions], accuracy)).first()[0]
+    bounds = {r: (sketch[i], sketch[len(ranks) + i]) for i, r in enumerate(ranks)}
+    picked = _pick_ranks(values, bounds)
+    missing = [r for r in ranks if picked.get(r) is None]
+    if missing:
+        low, high = values.agg(F.min("v"), F.max("v")).first()
+        picked.update(_pick_ranks(values, {r: (low, high) for r in missing}))
+    out = []
+    for pos in positions:
+        lo, hi = math.floor(pos), math.ceil(pos)
+        v_lo, v_hi = picked[lo], picked[hi]
+        frac = pos - lo
+        if isinstance(v_lo, Decimal):
+            out.append(v_lo + frac * (v_hi - v_lo))
+        else:
+            out.append(v_lo + float(frac) * (v_hi - v_lo))
+    return out
+
+
+def _pick_ranks(values: DataFrame, bounds: dict) -> dict:
+    aggs = []
+    for r, (lo, hi) in bounds.items():
+        inside = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
+        aggs += [F.count_if(F.col("v") < F.lit(lo)).alias(f"below_{r}"),
+                 F.array_sort(F.collect_list(F.when(inside, F.col("v")))).alias(f"inside_{r}")]
+    row = values.agg(*aggs).first()
+    picked = {}
+    for r in bounds:
+        below, inside = row[f"below_{r}"], row[f"inside_{r}"]
+        k = r - below
+        picked[r] = inside[k] if 0 <= k < len(inside) else None
+    return picked

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.money import EXACT
-from basketlens.functions.stats import count_at_or_below, exact_quantiles
+from basketlens.functions.stats import count_at_or_below, exact_quantiles, selected_quantiles
 from basketlens.operators.timeseries import COMPLETED_LINES_CTE
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
@@ -38,18 +38,19 @@ def rfm_quintile_scores(rfm: DataFrame) -> DataFrame:
     """Score recency, frequency and monetary 1..5 against exact interpolated quintile cutoffs.
 
     Score = 1 + number of cutoffs <= value (ties share a score, scores can be
-    skipped); recency is reversed (6 - score) since recent is better. All
-    twelve cutoffs come from one aggregate pass.
+    skipped); recency is reversed (6 - score) since recent is better.
     """
     cutoffs = rfm.select(F.struct(
         exact_quantiles("recency", QUINTILES, 6).alias("r"),
         exact_quantiles("frequency", QUINTILES, 6).alias("f"),
-        exact_quantiles("monetary", QUINTILES, 6).alias("m"),
     )).scalar()
+    # Monetary values are nearly all distinct: select its cutoffs exactly without one task
+    # holding every value (recency and frequency have few distinct values).
+    money_cuts = F.array(*[F.lit(c).cast("decimal(38,6)") for c in selected_quantiles(rfm, "monetary", QUINTILES)])
     return rfm.withColumns({
         "r_score": (F.lit(5) - count_at_or_below(F.col("recency"), cutoffs["r"], len(QUINTILES))).cast("int"),
         "f_score": (F.lit(1) + count_at_or_below(F.col("frequency"), cutoffs["f"], len(QUINTILES))).cast("int"),
-        "m_score": (F.lit(1) + count_at_or_below(F.col("monetary"), cutoffs["m"], len(QUINTILES))).cast("int"),
+        "m_score": (F.lit(1) + count_at_or_below(F.col("monetary"), money_cuts, len(QUINTILES))).cast("int"),
     })
 
 

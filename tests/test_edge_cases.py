@@ -299,3 +299,16 @@ def test_correlation_of_constant_is_null(spark):
                                     "customer_id bigint, avg_rating double, frequency bigint")
     row = insights.rating_frequency_corr(ratings).first()
     assert row.n_customers == 3 and row.correlation is None
+
+
+@pytest.mark.parametrize("accuracy", [10000, 20])
+def test_selected_quantiles_match_numpy(spark, accuracy):
+    from basketlens.functions.stats import selected_quantiles
+    rng = np.random.default_rng(3)
+    cents = np.concatenate([rng.integers(0, 10 ** 6, 5000), np.full(700, 4242), rng.integers(0, 50, 300)])
+    df = spark.createDataFrame([(D(int(c)) / 100,) for c in cents], "m decimal(38,4)")
+    probs = [0.2, 0.4, 0.6, 0.8, 0.25, 0.75]
+    got = selected_quantiles(df, "m", probs, accuracy)
+    expected = np.percentile(cents / 100, [100 * p for p in probs])
+    assert [round(float(g), 6) for g in got] == [round(float(e), 6) for e in expected]
+    assert all(isinstance(g, Decimal) for g in got)
