@@ -32,6 +32,12 @@ def write_and_reload(df: DataFrame, folder: str, name: str) -> DataFrame:
     return read_stage(df.sparkSession, folder, name)
 
 
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write a result as CSV with a header, quoting as needed, replacing any earlier version."""
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    return path
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """Order-free multiset fingerprint: row count and two independent 64-bit hash sums.
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.sources.schemas import CORE_TABLES, LEGACY_CUSTOMERS, SCHEMAS
+from basketlens.sources.schemas import CORE_TABLES, LEGACY_CUSTOMERS, SCHEMAS, SUPPLIER_CATALOG
 
 # Missing-value tokens of the legacy export, the set pandas' CSV reader treats
 # as NULL by default. Matching is exact: case and spaces count.
@@ -117,6 +117,18 @@ def read_legacy_export(spark: SparkSession, path: str, fmt: str = "parquet",
     return nullify_tokens(raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns]), tokens)
 
 
+def read_catalog_csv(spark: SparkSession, path: str, tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """Read a supplier catalog CSV export: text first, missing-value tokens to NULL, then typed.
+
+    Headers are stripped of padding; values that do not parse as the
+    declared type become NULL (``try_cast``) instead of failing the job.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path))
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    text = nullify_tokens(raw, tokens)
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SUPPLIER_CATALOG])
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
 INGEST_CORE_TABLES_SQL = """

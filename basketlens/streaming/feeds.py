@@ -5,7 +5,7 @@ files per micro-batch, in arrival order), keeps its progress and state in a
 checkpoint folder, and writes to a target table. A stopped job restarted with
 the same checkpoint resumes where it stopped: nothing is lost or counted twice.
 
-Duplicates are removed with streaming ``dropDuplicates`` on the contract's
+Duplicates are removed with streaming ``dropDuplicates`` on each feed's
 identity (session id, line content, or week and customer). Because late rows
 must never be dropped, no watermark bounds that state by default; use the
 RocksDB state store provider for large feeds (see ``STATE_STORE_CONF``).

@@ -126,3 +126,17 @@ def test_dedup_and_order_join_share_one_shuffle_of_lines(spark):
     plan = lines._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Exchange") <= 2  # lines by order_id; orders by order_id (or a broadcast)
     assert recommend.purchase_matrix(lines).count() > 0
+
+
+def test_csv_round_trip_of_catalog_and_legacy(spark, work_dir):
+    from basketlens.sources.stages import write_csv
+    from basketlens.sources.tables import read_catalog_csv, read_legacy_export
+    root = data_root("sf0.01")
+    catalog = spark.read.parquet(f"{root}/supplier_catalog.parquet")
+    back = read_catalog_csv(spark, write_csv(catalog, os.path.join(work_dir, "catalog_csv")))
+    assert back.schema == catalog.schema or [f.dataType for f in back.schema] == [f.dataType for f in catalog.schema]
+    assert back.count() == catalog.count()
+    assert back.exceptAll(catalog).count() == 0
+    legacy = read_legacy_export(spark, f"{root}/legacy_customers.parquet")
+    legacy_back = read_legacy_export(spark, write_csv(legacy, os.path.join(work_dir, "legacy_csv")), fmt="csv")
+    assert legacy_back.count() == legacy.count()
