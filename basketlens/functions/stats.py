@@ -93,7 +93,7 @@ def stratified_normal_draws(trial: Column, trials: int, seed: int) -> Column:
 def selected_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: int = 10000) -> list:
     """Exact interpolated quantiles (positions ``p * (n - 1)``) without one task holding every value.
 
-    Exact selection in three small passes: the row count; sketch quantiles
+    Exact selection in two passes: the row count with sketch quantiles
     (``percentile_approx``, rank error at most n / accuracy) that bracket each
     wanted rank; then one aggregate that counts the values below each bracket
     and collects only the values inside it (a few times n / accuracy each).
@@ -103,16 +103,22 @@ def selected_quantiles(df: DataFrame, column: str, probs: list[float], accuracy:
     Returns Python values (None for an empty column).
     """
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
+    # Brackets at p -/+ 3 / accuracy: the sketch's rank error (n / accuracy) keeps the wanted
+    # ranks inside them, so one pass yields both the count and the brackets.
+    spread = 3.0 / accuracy
+    fractions = [max(p - spread, 0.0) for p in probs] + [min(p + spread, 1.0) for p in probs]
+    first = values.agg(F.count(F.lit(1)), F.percentile_approx("v", fractions, accuracy)).first()
+    n, sketch = first[0], first[1]
     if n == 0:
         return [None for _ in probs]
     positions = [Decimal(str(p)) * (n - 1) for p in probs]
-    ranks = sorted({math.floor(pos) for pos in positions} | {math.ceil(pos) for pos in positions})
-    margin = 3 * (n // accuracy + 1)
-    fractions = [min(max(r - margin, 0), n - 1) / max(n - 1, 1) for r in ranks]
-    fractions += [min(max(r + margin, 0), n - 1) / max(n - 1, 1) for r in ranks]
-    sketch = values.agg(F.percentile_approx("v", [float(f) for f in fractions], accuracy)).first()[0]
-    bounds = {r: (sketch[i], sketch[len(ranks) + i]) for i, r in enumerate(ranks)}
+    bounds = {}
+    for i, pos in enumerate(positions):
+        for r in (math.floor(pos), math.ceil(pos)):
+            lo, hi = sketch[i], sketch[len(probs) + i]
+            old = bounds.get(r)
+            bounds[r] = (lo, hi) if old is None else (min(old[0], lo), max(old[1], hi))
+    ranks = sorted(bounds)
     picked = _pick_ranks(values, bounds)
     missing = [r for r in ranks if picked.get(r) is None]
     if missing:
