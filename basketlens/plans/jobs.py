@@ -10,6 +10,7 @@ folder named after the job and the input, replaced on every run.
 from __future__ import annotations
 
 import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -418,7 +419,13 @@ def stage_roundtrip(spark, root):
 # Streams -----------------------------------------------------------------------------------------------
 
 def _stream_paths(spark, job: str, root: str) -> tuple[str, str]:
-    base = job_dir(spark, job, root)
+    """Target and checkpoint of a stream job; a change to the stream code starts a fresh checkpoint.
+
+    Restarting with the same code resumes from the saved progress and state; saved state of
+    different code could be incompatible, so the folder also depends on the module's source.
+    """
+    code = hashlib.sha1(inspect.getsource(feeds).encode()).hexdigest()[:8]
+    base = f"{job_dir(spark, job, root)}-{code}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
