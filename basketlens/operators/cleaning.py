@@ -67,9 +67,12 @@ def flag_price_outliers(products: DataFrame, price: str = "unit_price") -> DataF
     quartile has at most four and is recovered exactly. NULL price is false.
     """
     quartiles = products.select(exact_quantiles(price, [0.25, 0.75], 4)).scalar()
-    low, high = _fences(quartiles[0], quartiles[1])
+    # Projected once, so the quartiles are one subquery however often the fences use them.
+    low, high = _fences(F.col("_q")[0], F.col("_q")[1])
     value = F.col(price)
-    return products.withColumn("price_outlier", F.coalesce((value < low) | (value > high), F.lit(False)))
+    return (products.withColumn("_q", quartiles)
+            .withColumn("price_outlier", F.coalesce((value < low) | (value > high), F.lit(False)))
+            .drop("_q"))
 
 
 def approx_price_outliers(products: DataFrame, price: str = "unit_price", accuracy: int = 10000) -> DataFrame:
@@ -79,10 +82,10 @@ def approx_price_outliers(products: DataFrame, price: str = "unit_price", accura
     """
     quartiles = products.select(
         F.percentile_approx(F.col(price), F.array(F.lit(0.25), F.lit(0.75)), accuracy)).scalar()
-    q1, q3 = quartiles[0], quartiles[1]
+    q1, q3 = F.col("_q")[0], F.col("_q")[1]
     low, high = _fences(q1, q3)
     value = F.col(price)
-    return products.select(
+    return products.withColumn("_q", quartiles).select(
         "product_id", price, q1.alias("q1"), q3.alias("q3"),
         F.coalesce((value < low) | (value > high), F.lit(False)).alias("price_outlier"),
     )

@@ -60,8 +60,8 @@ def fitted_trend(monthly: DataFrame, fit: DataFrame | None = None) -> DataFrame:
     """In-sample fitted values and residuals, one row per month."""
     fit = fit_trend(monthly) if fit is None else fit
     coef = fit.select(F.struct("intercept", "slope")).scalar()
-    fitted = coef["intercept"] + coef["slope"] * F.col("x")
-    return indexed_series(monthly).select(
+    fitted = F.col("_coef.intercept") + F.col("_coef.slope") * F.col("x")
+    return indexed_series(monthly).withColumn("_coef", coef).select(
         F.col("x").alias("month_index"), "month", F.col("y").alias("revenue"),
         fitted.alias("fitted"), (F.col("y") - fitted).alias("residual"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.money import EXACT
+from basketlens.sources.stages import cut_lineage
 from basketlens.functions.stats import count_at_or_below, exact_quantiles, selected_quantiles
 from basketlens.operators.timeseries import COMPLETED_LINES_CTE
 
@@ -22,14 +23,16 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
     ``lines`` are cleaned lines of completed orders (see ``completed_lines``).
     Recency counts days to the day after the latest order date of all lines,
     so it is at least 1. Lines are first reduced per order; their input is
-    already partitioned by ``order_id``, so that step needs no shuffle.
+    already partitioned by ``order_id``, so that step needs no shuffle. The
+    per-customer table is checkpointed: the reference date, the quintile
+    cutoffs and the scores all read it instead of re-reading the lines.
     """
     per_order = lines.groupBy("order_id", "customer_id", "order_date").agg(
         F.sum("net_revenue").alias("revenue"))
-    per_customer = per_order.groupBy("customer_id").agg(
+    per_customer = cut_lineage(per_order.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("revenue").cast(EXACT).alias("monetary"))
+        F.sum("revenue").cast(EXACT).alias("monetary")))
     reference = F.date_add(per_customer.select(F.max("last_order_date")).scalar(), 1)
     return per_customer.withColumn("recency", F.datediff(reference, F.col("last_order_date")).cast("int"))
 
@@ -47,11 +50,12 @@ def rfm_quintile_scores(rfm: DataFrame) -> DataFrame:
     # Monetary values are nearly all distinct: select its cutoffs exactly without one task
     # holding every value (recency and frequency have few distinct values).
     money_cuts = F.array(*[F.lit(c).cast("decimal(38,6)") for c in selected_quantiles(rfm, "monetary", QUINTILES)])
-    return rfm.withColumns({
-        "r_score": (F.lit(5) - count_at_or_below(F.col("recency"), cutoffs["r"], len(QUINTILES))).cast("int"),
-        "f_score": (F.lit(1) + count_at_or_below(F.col("frequency"), cutoffs["f"], len(QUINTILES))).cast("int"),
+    cut = F.col("_cut")
+    return (rfm.withColumn("_cut", cutoffs).withColumns({
+        "r_score": (F.lit(5) - count_at_or_below(F.col("recency"), cut["r"], len(QUINTILES))).cast("int"),
+        "f_score": (F.lit(1) + count_at_or_below(F.col("frequency"), cut["f"], len(QUINTILES))).cast("int"),
         "m_score": (F.lit(1) + count_at_or_below(F.col("monetary"), money_cuts, len(QUINTILES))).cast("int"),
-    })
+    }).drop("_cut"))
 
 
 def segment_label(score: F.Column) -> F.Column:

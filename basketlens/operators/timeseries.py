@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import month_start, week_ending
 from basketlens.functions.money import EXACT
 from basketlens.operators.cleaning import clean_order_items, completed_orders
+from basketlens.sources.stages import cut_lineage
 
 
 def completed_lines(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
@@ -34,8 +35,10 @@ def zero_filled_grid(cells: DataFrame, key: str, period: str, step: str) -> Data
     The periods are generated per key with ``sequence`` between the global
     first and last period (two scalar subqueries), kept only where some key
     has a cell, and left-joined to the cells: no cross join, and the work is
-    the size of the output grid.
+    the size of the output grid. The cells (one row per key and period) are
+    checkpointed first, so their inputs are read once.
     """
+    cells = cut_lineage(cells)
     first, last = cells.select(F.min(period)).scalar(), cells.select(F.max(period)).scalar()
     observed = cells.select(period).distinct()
     grid = (cells.select(key).distinct()
@@ -98,7 +101,7 @@ def weekly_active_customers(web_sessions: DataFrame, approximate: bool = False,
     sessions = web_sessions.select(week_ending("session_date").alias("week_ending"), "customer_id")
     counter = (F.approx_count_distinct("customer_id", rsd) if approximate
                else F.count_distinct("customer_id"))
-    weekly = sessions.groupBy("week_ending").agg(counter.alias("active_customers"))
+    weekly = cut_lineage(sessions.groupBy("week_ending").agg(counter.alias("active_customers")))
     return (_calendar_weeks(weekly).join(weekly, "week_ending", "left")
             .select("week_ending", F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers")))
 

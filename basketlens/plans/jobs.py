@@ -20,6 +20,7 @@ from basketlens.plans import phases
 from basketlens.session import shared_work_dir
 from basketlens.sources import tables as sources
 from basketlens.sources.schemas import ORDER_ITEMS, WEB_SESSIONS
+from basketlens.sources.stages import cut_lineage
 from basketlens.sources.tables import ShopTables
 from basketlens.streaming import feeds
 
@@ -223,7 +224,8 @@ def _category_month(t: ShopTables) -> DataFrame:
 
 
 def _monthly(t: ShopTables) -> DataFrame:
-    return timeseries.monthly_revenue_from_lines(_completed_lines(t), t.products)
+    # One row per month, used by the fit and its subqueries: materialise it once.
+    return cut_lineage(timeseries.monthly_revenue_from_lines(_completed_lines(t), t.products))
 
 
 def category_month_revenue(spark, root):

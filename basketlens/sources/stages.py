@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.session import shared_work_dir
+
 
 def stage_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
@@ -55,3 +57,17 @@ def fingerprint(df: DataFrame) -> DataFrame:
 def manifest(spark: SparkSession, rows: list[tuple[str, int]], key: str = "output") -> DataFrame:
     """A small table naming each output written with its row count."""
     return spark.createDataFrame(rows, f"{key} string, row_count bigint")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a small, reused intermediate once with a reliable checkpoint.
+
+    Used where an aggregated table (per customer, per week, per month) feeds
+    both the main plan and scalar subqueries: without the cut, every
+    consumer would re-run the pipeline over the raw lines. The checkpoint
+    goes below the session's shared work folder, so it survives executors.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_work_dir(df.sparkSession)}/basketlens/lineage")
+    return df.checkpoint(eager=True)
