@@ -312,3 +312,13 @@ def test_selected_quantiles_match_numpy(spark, accuracy):
     expected = np.percentile(cents / 100, [100 * p for p in probs])
     assert [round(float(g), 6) for g in got] == [round(float(e), 6) for e in expected]
     assert all(isinstance(g, Decimal) for g in got)
+
+
+def test_category_month_wide_is_a_presentation_of_the_grid(spark):
+    long = spark.createDataFrame([("A", d("2024-01-01"), D("1.5")), ("A", d("2024-02-01"), D("0")),
+                                  ("B", d("2024-01-01"), D("0")), ("B", d("2024-02-01"), D("2.25"))],
+                                 "category string, month date, revenue decimal(38,4)")
+    wide = timeseries.category_month_wide(long)
+    assert wide.columns == ["category", "2024-01", "2024-02"]
+    assert {r.category: (r["2024-01"], r["2024-02"]) for r in wide.collect()} == {
+        "A": (D("1.5"), D("0")), "B": (D("0"), D("2.25"))}
