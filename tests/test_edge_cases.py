@@ -228,7 +228,8 @@ def _lines(spark, rows):
         "unit_price decimal(12,2), discount decimal(4,2), is_return boolean, net_revenue decimal(38,4), order_date date")
 
 
-def test_similarity_and_recommendations_match_dense_numpy(spark):
+@pytest.mark.parametrize("hot_contributions", [10 ** 9, 60])
+def test_similarity_and_recommendations_match_dense_numpy(spark, hot_contributions):
     rng = np.random.default_rng(7)
     rows = [(int(c), int(p), int(rng.integers(1, 4)), 1) for c in range(1, 25) for p in range(1, 13)
             if rng.random() < 0.3]
@@ -245,7 +246,8 @@ def test_similarity_and_recommendations_match_dense_numpy(spark):
         assert v == pytest.approx(dense[prods.index(a), prods.index(b)])
     assert len(sim) == int((q.T @ q > 0).sum())
     got = {}
-    for r in recommend.recommend(matrix, recommend.product_similarity(matrix)).collect():
+    scored = recommend.recommend(matrix, recommend.product_similarity(matrix), hot_contributions=hot_contributions)
+    for r in scored.collect():
         got.setdefault(r.customer_id, []).append((r.rank, r.product_id))
     for i, c in enumerate(custs):
         scores = dense @ q[i]
