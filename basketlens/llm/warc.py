@@ -33,6 +33,8 @@ RECORD = ("page_id bigint, url string, payload string, payload_bytes bigint, pay
 # Byte ranges with a smaller gap are read together, up to a total size.
 LARGEST_GAP = 64 << 10
 LARGEST_READ = 8 << 20
+# Archive bytes that a task reads, roughly.
+TASK_BYTES = 32 << 20
 
 
 def record_id(page_id: int | None) -> str:
@@ -163,4 +165,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     records.append(record)
                 yield pa.RecordBatch.from_pylist(records, fields)
 
-    return index.select("file", "offset", "length").orderBy("file", "offset").mapInArrow(read, RECORD)
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return (index.select("file", "offset", "length")
+            .repartitionByRange(-(-size // TASK_BYTES) or 1, "file", "offset").sortWithinPartitions("file", "offset")
+            .mapInArrow(read, RECORD))
