@@ -26,12 +26,13 @@ def title_case_runs(c: str | Column) -> Column:
     Any non-letter (space, apostrophe, hyphen, digit) ends a run, and non-ASCII
     letters are letters: ``o'brien`` -> ``O'Brien``, ``MARY-JANE smith`` ->
     ``Mary-Jane Smith``. ``initcap`` differs: it only starts words after spaces.
-    The value is split just before each letter that follows a non-letter, and
-    each piece gets its first character upper-cased.
+    The value is split just before each letter that follows a non-letter; then
+    each piece gets its first character upper-cased and the others lower-cased
+    (lower-casing first would split words at the dot of a capital dotted I).
     """
-    pieces = F.split(F.lower(col(c)), r"(?<=\P{L})(?=\p{L})", -1)
+    pieces = F.split(col(c), r"(?<=\P{L})(?=\p{L})", -1)
     return F.array_join(
-        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))),
+        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))),
         "",
     )
 

@@ -433,7 +433,7 @@ def _stream_paths(spark, job: str, root: str) -> tuple[str, str]:
 
 def streaming_weekly_active_customers(spark, root):
     target, checkpoint = _stream_paths(spark, "streaming_weekly_active_customers", root)
-    feed = feeds.read_feed(spark, root, WEB_SESSIONS, "web_sessions.parquet")
+    feed = feeds.read_table_feed(spark, root, "web_sessions", WEB_SESSIONS)
     feeds.run_complete(feeds.weekly_active_customers_stream(feed), target, checkpoint)
     return spark.read.parquet(target)
 
@@ -441,21 +441,21 @@ def streaming_weekly_active_customers(spark, root):
 def streaming_category_month_revenue(spark, root):
     t = _t(spark, root)
     target, checkpoint = _stream_paths(spark, "streaming_category_month_revenue", root)
-    feed = feeds.read_feed(spark, root, ORDER_ITEMS, "order_items.parquet")
+    feed = feeds.read_table_feed(spark, root, "order_items", ORDER_ITEMS)
     feeds.run_complete(feeds.category_month_revenue_stream(feed, t.shop_orders, t.products), target, checkpoint)
     return spark.read.parquet(target)
 
 
 def streaming_session_engagement(spark, root):
     target, checkpoint = _stream_paths(spark, "streaming_session_engagement", root)
-    feed = feeds.read_feed(spark, root, WEB_SESSIONS, "web_sessions.parquet")
+    feed = feeds.read_table_feed(spark, root, "web_sessions", WEB_SESSIONS)
     feeds.run_complete(feeds.session_engagement_stream(feed), target, checkpoint)
     return spark.read.parquet(target)
 
 
 def incremental_order_lines_ingest(spark, root):
     target, checkpoint = _stream_paths(spark, "incremental_order_lines_ingest", root)
-    feed = feeds.read_feed(spark, root, ORDER_ITEMS, "order_items.parquet")
+    feed = feeds.read_table_feed(spark, root, "order_items", ORDER_ITEMS)
     feeds.ingest_exactly_once(feed, target, checkpoint)
     return spark.read.schema(ORDER_ITEMS).parquet(target)
 

@@ -35,8 +35,12 @@ def write_and_reload(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a result as CSV with a header, quoting as needed, replacing any earlier version."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write a result as CSV with a header, quoting as needed, replacing any earlier version.
+
+    White space at either end of a value is kept.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

@@ -109,7 +109,7 @@ def read_legacy_export(spark: SparkSession, path: str, fmt: str = "parquet",
     (no type inference); Parquet input has string columns already.
     """
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"')
+        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
                .option("inferSchema", False).option("nullValue", None)
                .option("emptyValue", "").csv(path))
     else:
@@ -123,7 +123,7 @@ def read_catalog_csv(spark: SparkSession, path: str, tokens: tuple[str, ...] = N
     Headers are stripped of padding; values that do not parse as the
     declared type become NULL (``try_cast``) instead of failing the job.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path))
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("inferSchema", False).csv(path))
     raw = raw.toDF(*[c.strip() for c in raw.columns])
     text = nullify_tokens(raw, tokens)
     return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SUPPLIER_CATALOG])

@@ -1,14 +1,14 @@
 """Incremental versions of the weekly, monthly and engagement reports, and exactly-once ingest.
 
-Every job reads a folder of Parquet files as a stream (``maxFilesPerTrigger``
-files per micro-batch, in arrival order), keeps its progress and state in a
+Every job reads Parquet files as a stream (up to a number of bytes per
+micro-batch, in arrival order), keeps its progress and state in a
 checkpoint folder, and writes to a target table. A stopped job restarted with
 the same checkpoint resumes where it stopped: nothing is lost or counted twice.
 
 Duplicates are removed with streaming ``dropDuplicates`` on each feed's
 identity (session id, line content, or week and customer). Because late rows
-must never be dropped, no watermark bounds that state by default; use the
-RocksDB state store provider for large feeds (see ``STATE_STORE_CONF``).
+must never be dropped, no watermark bounds that state, so it is kept in
+RocksDB on the executors' disks (``STATE_STORE_CONF``) and not in memory.
 """
 
 from __future__ import annotations
@@ -29,14 +29,23 @@ STATE_STORE_CONF = {
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None,
-              files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` (optionally only names matching ``pattern``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder`` (optionally only names matching ``pattern``).
+
+    A micro-batch takes files up to ``bytes_per_batch`` in all, one at least.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
 
 
+def read_table_feed(spark: SparkSession, root: str, table: str, schema: StructType,
+                    bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """A stream of one table below ``root``, stored as a single file or as a folder of part files."""
+    return read_feed(spark, f"{root}/{table}.parquet*", schema, bytes_per_batch=bytes_per_batch)
+
+
 def _replace_table(target: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
         # Complete mode hands over the whole result, so replacing the table is idempotent
@@ -52,6 +61,8 @@ def run_complete(result: DataFrame, target: str, checkpoint: str, available_now:
     (a scheduled incremental run); otherwise it keeps running and the caller
     owns the returned query handle.
     """
+    for key, value in STATE_STORE_CONF.items():
+        result.sparkSession.conf.set(key, value)
     writer = (result.writeStream.outputMode("complete").foreachBatch(_replace_table(target))
               .option("checkpointLocation", checkpoint))
     query = (writer.trigger(availableNow=True) if available_now else writer).start()

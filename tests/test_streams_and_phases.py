@@ -38,7 +38,7 @@ def test_weekly_stream_equals_batch_over_batches_and_restart(spark, work_dir):
     target, checkpoint = os.path.join(work_dir, "weekly"), os.path.join(work_dir, "ck")
     for start, batch in ((0, pieces[:2]), (2, pieces[2:])):  # the job stops after two files, then restarts
         _land(batch, landing, "web_sessions", start)
-        feed = feeds.read_feed(spark, landing, WEB_SESSIONS, "web_sessions-*.parquet")
+        feed = feeds.read_feed(spark, landing, WEB_SESSIONS, "web_sessions-*.parquet", bytes_per_batch=1)
         feeds.run_complete(feeds.weekly_active_customers_stream(feed), target, checkpoint)
     streamed = spark.read.parquet(target)
     batch = timeseries.weekly_active_customers(spark.read.parquet(f"{root}/web_sessions.parquet"))
@@ -52,7 +52,7 @@ def test_category_month_stream_counts_resent_lines_once(spark, work_dir):
     os.makedirs(landing)
     _land(_split(f"{root}/order_items.parquet", 4), landing, "order_items")
     t = ShopTables(spark, root)
-    feed = feeds.read_feed(spark, landing, ORDER_ITEMS, "order_items-*.parquet")
+    feed = feeds.read_feed(spark, landing, ORDER_ITEMS, "order_items-*.parquet", bytes_per_batch=1)
     target, checkpoint = os.path.join(work_dir, "cm"), os.path.join(work_dir, "ck")
     feeds.run_complete(feeds.category_month_revenue_stream(feed, t.shop_orders, t.products), target, checkpoint)
     batch = timeseries.category_month_cells(timeseries.completed_lines(t.order_items, t.shop_orders), t.products)
@@ -67,9 +67,9 @@ def test_ingest_is_exactly_once_across_restarts(spark, work_dir):
     target, checkpoint = os.path.join(work_dir, "lines"), os.path.join(work_dir, "ck")
     for k, piece in enumerate(pieces):  # one file lands, the job runs and stops, the next file lands
         _land([piece], landing, "order_items", k)
-        feeds.ingest_exactly_once(feeds.read_feed(spark, landing, ORDER_ITEMS, "order_items-*.parquet"),
+        feeds.ingest_exactly_once(feeds.read_feed(spark, landing, ORDER_ITEMS, "order_items-*.parquet", bytes_per_batch=1),
                                   target, checkpoint)
-    feeds.ingest_exactly_once(feeds.read_feed(spark, landing, ORDER_ITEMS, "order_items-*.parquet"), target, checkpoint)
+    feeds.ingest_exactly_once(feeds.read_feed(spark, landing, ORDER_ITEMS, "order_items-*.parquet", bytes_per_batch=1), target, checkpoint)
     landed = spark.read.schema(ORDER_ITEMS).parquet(target)
     source = spark.read.parquet(f"{root}/order_items.parquet")
     assert landed.count() == source.count()
@@ -140,3 +140,28 @@ def test_csv_round_trip_of_catalog_and_legacy(spark, work_dir):
     legacy = read_legacy_export(spark, f"{root}/legacy_customers.parquet")
     legacy_back = read_legacy_export(spark, write_csv(legacy, os.path.join(work_dir, "legacy_csv")), fmt="csv")
     assert legacy_back.count() == legacy.count()
+
+
+def test_stream_jobs_read_tables_of_part_files(spark, work_dir):
+    """A table may be one file or a folder of part files; both give the same rows."""
+    whole, parts = data_root("sf0.001"), os.path.join(work_dir, "parts")
+    for name in ("web_sessions", "order_items", "shop_orders", "products"):
+        os.makedirs(os.path.join(parts, f"{name}.parquet"))
+        _land(_split(f"{whole}/{name}.parquet", 3), os.path.join(parts, f"{name}.parquet"), "part")
+    for job in (jobs.incremental_order_lines_ingest, jobs.streaming_session_engagement,
+                jobs.streaming_weekly_active_customers, jobs.streaming_category_month_revenue):
+        streamed = _rows(job(spark, parts))
+        assert streamed[0]
+        assert not compare_rows(*streamed, *_rows(job(spark, whole)))
+
+
+def test_sessions_are_remembered_across_batches(spark, work_dir):
+    root = data_root("sf0.001")
+    landing = os.path.join(work_dir, "landing")
+    os.makedirs(landing)
+    pieces = _split(f"{root}/web_sessions.parquet", 2)
+    _land([pieces[0], pieces[1], pieces[0]], landing, "web_sessions")  # the first part is delivered twice
+    feed = feeds.read_feed(spark, landing, WEB_SESSIONS, bytes_per_batch=1)
+    target = os.path.join(work_dir, "engagement")
+    feeds.run_complete(feeds.session_engagement_stream(feed), target, os.path.join(work_dir, "ck"))
+    assert not compare_rows(*_rows(spark.read.parquet(target)), *_rows(jobs.streaming_session_engagement(spark, root)))
