@@ -193,7 +193,7 @@ def decode(coded: Blocks) -> np.ndarray:
         take(low, width, ahead, lanes)
         bits = BITS_OF[group]
         some = width[missed] >> bits.astype(np.uint64)
-        value = np.minimum((ahead[missed] // some).astype(np.int32), (1 << bits) - 1)
+        value = np.minimum(ahead[missed] // some, ((1 << bits) - 1).astype(np.uint64)).astype(np.int32)
         now[missed] = FIRST_OF[group] + value
         skipped = value.astype(np.uint64) * some
         part, part_ahead = low[missed] + skipped, ahead[missed] - skipped
