@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at once inside a task. Longer single texts make a piece of their own.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -40,6 +40,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str | int, limit: int = PI
             stop = max(int(np.searchsorted(ends, done + limit, side="right")), start + 1)
             yield batch.slice(start, stop - start)
             start, done = stop, int(ends[stop - 1])
+    pa.default_memory_pool().release_unused()  # workers live on after a task
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:
