@@ -90,62 +90,51 @@ def stratified_normal_draws(trial: Column, trials: int, seed: int) -> Column:
     return inverse_normal_cdf(u)
 
 
-def selected_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: int = 10000) -> list:
-    """Exact interpolated quantiles (positions ``p * (n - 1)``) without one task holding every value.
-
-    Exact selection in two passes: the row count with sketch quantiles
-    (``percentile_approx``, rank error at most n / accuracy) that bracket each
-    wanted rank; then one aggregate that counts the values below each bracket
-    and collects only the values inside it (a few times n / accuracy each).
-    The k-th value is picked from its bracket by rank, and the quantile is
-    interpolated in the column's own type, so decimals stay exact. A bracket
-    that misses its rank is widened to the whole range and the pass repeated.
-    Returns Python values (None for an empty column).
+def selected_quantiles(df: DataFrame, column: str, probs: list[float], buckets: int = 1024) -> list:
+    """Exact interpolated quantiles (positions ``p * (n - 1)``) of a column with many distinct values.
+
+    Each pass cuts the ranges that hold the wanted ranks into ``buckets`` equal
+    widths and counts the rows of each, until every range is a single value.
+    The driver only sees the counts of one pass, at most ``buckets + 1`` for
+    each wanted rank, however many rows or ties there are. Values are
+    interpolated in the column's own type, so decimals stay exact. Returns
+    Python values (None for an empty column).
     """
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    # Brackets at p -/+ 3 / accuracy: the sketch's rank error (n / accuracy) keeps the wanted
-    # ranks inside them, so one pass yields both the count and the brackets.
-    spread = 3.0 / accuracy
-    fractions = [max(p - spread, 0.0) for p in probs] + [min(p + spread, 1.0) for p in probs]
-    first = values.agg(F.count(F.lit(1)), F.percentile_approx("v", fractions, accuracy)).first()
-    n, sketch = first[0], first[1]
+    n, low, high = values.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
     if n == 0:
         return [None for _ in probs]
     positions = [Decimal(str(p)) * (n - 1) for p in probs]
-    bounds = {}
-    for i, pos in enumerate(positions):
-        for r in (math.floor(pos), math.ceil(pos)):
-            lo, hi = sketch[i], sketch[len(probs) + i]
-            old = bounds.get(r)
-            bounds[r] = (lo, hi) if old is None else (min(old[0], lo), max(old[1], hi))
-    ranks = sorted(bounds)
-    picked = _pick_ranks(values, bounds)
-    missing = [r for r in ranks if picked.get(r) is None]
-    if missing:
-        low, high = values.agg(F.min("v"), F.max("v")).first()
-        picked.update(_pick_ranks(values, {r: (low, high) for r in missing}))
+    ranks = sorted({r for pos in positions for r in (math.floor(pos), math.ceil(pos))})
+    picked = _values_at_ranks(values, ranks, low, high, buckets)
     out = []
     for pos in positions:
-        lo, hi = math.floor(pos), math.ceil(pos)
-        v_lo, v_hi = picked[lo], picked[hi]
-        frac = pos - lo
-        if isinstance(v_lo, Decimal):
-            out.append(v_lo + frac * (v_hi - v_lo))
-        else:
-            out.append(v_lo + float(frac) * (v_hi - v_lo))
+        lower, upper = picked[math.floor(pos)], picked[math.ceil(pos)]
+        share = pos - math.floor(pos)
+        out.append(lower + (share if isinstance(lower, Decimal) else float(share)) * (upper - lower))
     return out
 
 
-def _pick_ranks(values: DataFrame, bounds: dict) -> dict:
-    aggs = []
-    for r, (lo, hi) in bounds.items():
-        inside = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-        aggs += [F.count_if(F.col("v") < F.lit(lo)).alias(f"below_{r}"),
-                 F.array_sort(F.collect_list(F.when(inside, F.col("v")))).alias(f"inside_{r}")]
-    row = values.agg(*aggs).first()
-    picked = {}
-    for r in bounds:
-        below, inside = row[f"below_{r}"], row[f"inside_{r}"]
-        k = r - below
-        picked[r] = inside[k] if 0 <= k < len(inside) else None
+def _values_at_ranks(values: DataFrame, ranks: list[int], low, high, buckets: int) -> dict:
+    """The values at the given ranks (from 0) of the column ``v``, whose range is ``low`` to ``high``."""
+    picked, ranges = {}, [(low, high, 0, ranks)]  # smallest and largest value, rows below, ranks inside
+    while ranges:
+        place = F.lit(None).cast("int")
+        for k, (lo, hi, _, _) in enumerate(ranges):
+            # Differences are exact, so the smallest and the largest value never share a bucket.
+            share = (F.col("v") - F.lit(lo)).cast("double") / F.lit(float(hi - lo) or 1.0)
+            bucket = F.floor(share * F.lit(buckets)).cast("int")
+            place = F.when(F.col("v").between(F.lit(lo), F.lit(hi)), F.lit(k * (buckets + 1)) + bucket).otherwise(place)
+        counts = (values.select("v", place.alias("place")).where(F.col("place").isNotNull()).groupBy("place")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect())
+        narrowed = []
+        for k, (_, _, below, inside) in enumerate(ranges):
+            for row in sorted((r for r in counts if r["place"] // (buckets + 1) == k), key=lambda r: r["place"]):
+                here = [r for r in inside if below <= r < below + row["n"]]
+                if here and row["lo"] == row["hi"]:
+                    picked.update(dict.fromkeys(here, row["lo"]))
+                elif here:
+                    narrowed.append((row["lo"], row["hi"], below, here))
+                below += row["n"]
+        ranges = narrowed
     return picked

@@ -47,10 +47,10 @@ def effective_margin(order_items: DataFrame, products: DataFrame) -> DataFrame:
     return per_category.withColumn("effective_margin_pct", pct).orderBy(F.desc("effective_margin_pct"))
 
 
-def customer_ratings(reviews: DataFrame, segments: DataFrame) -> DataFrame:
-    """Mean rating per reviewing customer, with RFM frequency (customers in both only)."""
+def customer_ratings(reviews: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Mean rating per reviewing customer, with the ``frequency`` of ``metrics`` (customers in both only)."""
     per_customer = reviews.groupBy("customer_id").agg(F.avg("rating").alias("avg_rating"))
-    return per_customer.join(segments.select("customer_id", "frequency"), "customer_id")
+    return per_customer.join(metrics.select("customer_id", "frequency"), "customer_id")
 
 
 def rating_frequency_corr(ratings: DataFrame) -> DataFrame:

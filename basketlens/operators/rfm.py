@@ -80,6 +80,20 @@ def segment_counts(segments: DataFrame) -> DataFrame:
     return segments.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "segment")
 
 
+def segment_migration(lines: DataFrame, earlier: str = "2023-12-31", later: str = "2024-12-31") -> DataFrame:
+    """Customers whose segment at the later cut-off date differs from the one at the earlier date.
+
+    Each segmentation only knows the orders up to its date, so the quintile
+    cutoffs move too: a customer can change segment without ordering.
+    """
+    def segments_at(day: str, name: str) -> DataFrame:
+        known = lines.where(F.col("order_date") <= F.lit(day).cast("date"))
+        return rfm_segments(known).select("customer_id", F.col("segment").alias(name))
+
+    return (segments_at(earlier, "segment_before").join(segments_at(later, "segment_after"), "customer_id")
+            .where(F.col("segment_before") != F.col("segment_after")))
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
 

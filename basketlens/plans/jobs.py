@@ -14,7 +14,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import (audit, cleaning, forecast, insights, integration, inventory, legacy,
+from basketlens.operators import (audit, behaviour, cleaning, forecast, insights, integration, inventory, legacy,
                                   recommend, rfm, sales, timeseries)
 from basketlens.plans import phases
 from basketlens.session import shared_work_dir
@@ -232,6 +232,10 @@ def category_month_revenue(spark, root):
     return _category_month(_t(spark, root))
 
 
+def category_month_wide(spark, root):
+    return timeseries.category_month_wide(cut_lineage(_category_month(_t(spark, root))))
+
+
 def monthly_revenue(spark, root):
     return _monthly(_t(spark, root))
 
@@ -291,6 +295,30 @@ def segment_counts(spark, root):
     return rfm.segment_counts(rfm_segments(spark, root))
 
 
+def segment_migration(spark, root):
+    return rfm.segment_migration(_completed_lines(_t(spark, root)))
+
+
+# Customer behaviour ------------------------------------------------------------------------------
+
+def basket_pairs(spark, root):
+    t = _t(spark, root)
+    return behaviour.basket_pairs(t.order_items, t.shop_orders)
+
+
+def cohort_retention(spark, root):
+    return behaviour.cohort_retention(_t(spark, root).shop_orders)
+
+
+def order_visit_attribution(spark, root):
+    t = _t(spark, root)
+    return behaviour.order_visit_attribution(t.shop_orders, t.order_items, t.web_sessions)
+
+
+def review_words(spark, root):
+    return behaviour.review_words(_t(spark, root).reviews)
+
+
 # Recommendations ---------------------------------------------------------------------------------
 
 def purchase_matrix(spark, root):
@@ -298,15 +326,15 @@ def purchase_matrix(spark, root):
 
 
 def product_similarity(spark, root):
-    return recommend.product_similarity(purchase_matrix(spark, root))
+    return recommend.product_similarity(cut_lineage(purchase_matrix(spark, root)))
 
 
 def recommend_products(spark, root, customer_id: int = DEFAULT_RECOMMEND_CUSTOMER):
-    return recommend.recommend_products(purchase_matrix(spark, root), customer_id)
+    return recommend.recommend_products(cut_lineage(purchase_matrix(spark, root)), customer_id)
 
 
 def recommend_batch(spark, root):
-    matrix = purchase_matrix(spark, root)
+    matrix = cut_lineage(purchase_matrix(spark, root))
     return recommend.recommend(matrix, recommend.product_similarity(matrix))
 
 
@@ -349,7 +377,7 @@ def effective_margin(spark, root):
 
 
 def _ratings(spark, root):
-    return insights.customer_ratings(_t(spark, root).reviews, rfm_segments(spark, root))
+    return insights.customer_ratings(_t(spark, root).reviews, rfm_metrics(spark, root))
 
 
 def rating_frequency_corr(spark, root):

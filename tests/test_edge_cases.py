@@ -228,14 +228,15 @@ def _lines(spark, rows):
         "unit_price decimal(12,2), discount decimal(4,2), is_return boolean, net_revenue decimal(38,4), order_date date")
 
 
-@pytest.mark.parametrize("hot_contributions", [10 ** 9, 60])
-def test_similarity_and_recommendations_match_dense_numpy(spark, hot_contributions):
+@pytest.mark.parametrize("pairs_per_block,tile", [(10 ** 6, 1000), (40, 15)])
+def test_similarity_and_recommendations_match_dense_numpy(spark, pairs_per_block, tile):
     rng = np.random.default_rng(7)
     rows = [(int(c), int(p), int(rng.integers(1, 4)), 1) for c in range(1, 25) for p in range(1, 13)
             if rng.random() < 0.3]
     rows.append((99, 50, 1, 1))  # a customer whose only product nobody else bought
+    rows += [(100, p, 2, 1) for p in range(1, 40)]  # one huge basket
     matrix = recommend.purchase_matrix(_lines(spark, rows))
-    sim = {(r.product_a, r.product_b): r.similarity for r in recommend.product_similarity(matrix).collect()}
+    sim = {(r.product_a, r.product_b): r.similarity for r in recommend.product_similarity(matrix, pairs_per_block).collect()}
     custs = sorted({c for c, _, _, _ in rows})
     prods = sorted({p for _, p, _, _ in rows})
     q = np.zeros((len(custs), len(prods)))
@@ -246,7 +247,8 @@ def test_similarity_and_recommendations_match_dense_numpy(spark, hot_contributio
         assert v == pytest.approx(dense[prods.index(a), prods.index(b)])
     assert len(sim) == int((q.T @ q > 0).sum())
     got = {}
-    scored = recommend.recommend(matrix, recommend.product_similarity(matrix), hot_contributions=hot_contributions)
+    scored = recommend.recommend(matrix, recommend.product_similarity(matrix), tile_products=tile,
+                                 tile_customers=tile)
     for r in scored.collect():
         got.setdefault(r.customer_id, []).append((r.rank, r.product_id))
     for i, c in enumerate(custs):
@@ -255,6 +257,10 @@ def test_similarity_and_recommendations_match_dense_numpy(spark, hot_contributio
         expected = [p for _, p in sorted(cands)[:3]]
         assert [p for _, p in sorted(got.get(c, []))] == expected
     assert [p for _, p in sorted(got[99])] == prods[:3]
+    for i, c in enumerate(custs[:3]):
+        alone = recommend.recommend_products(matrix, c).orderBy("rank").collect()
+        assert [(r.rank, r.product_id) for r in alone] == sorted(got[c])
+        assert [r.score for r in alone] == pytest.approx([(dense @ q[i])[prods.index(r.product_id)] for r in alone])
     one = recommend.recommend_products(matrix, 99).orderBy("rank").collect()
     assert [(r.rank, r.product_id, r.score) for r in one] == [(1, prods[0], 0.0), (2, prods[1], 0.0), (3, prods[2], 0.0)]
     assert recommend.recommend_products(matrix, 12345).count() == 0
@@ -303,17 +309,19 @@ def test_correlation_of_constant_is_null(spark):
     assert row.n_customers == 3 and row.correlation is None
 
 
-@pytest.mark.parametrize("accuracy", [10000, 20])
-def test_selected_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("buckets", [1024, 5])
+def test_selected_quantiles_match_numpy(spark, buckets):
     from basketlens.functions.stats import selected_quantiles
     rng = np.random.default_rng(3)
     cents = np.concatenate([rng.integers(0, 10 ** 6, 5000), np.full(700, 4242), rng.integers(0, 50, 300)])
     df = spark.createDataFrame([(D(int(c)) / 100,) for c in cents], "m decimal(38,4)")
     probs = [0.2, 0.4, 0.6, 0.8, 0.25, 0.75]
-    got = selected_quantiles(df, "m", probs, accuracy)
+    got = selected_quantiles(df, "m", probs, buckets)
     expected = np.percentile(cents / 100, [100 * p for p in probs])
     assert [round(float(g), 6) for g in got] == [round(float(e), 6) for e in expected]
     assert all(isinstance(g, Decimal) for g in got)
+    assert selected_quantiles(df.where("m = 42.42"), "m", [0.5], buckets) == [D("42.42")]
+    assert selected_quantiles(df.where("m < 0"), "m", [0.5], buckets) == [None]
 
 
 def test_category_month_wide_is_a_presentation_of_the_grid(spark):

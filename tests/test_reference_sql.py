@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketlens.operators import (audit, cleaning, forecast, insights, integration, inventory, legacy, recommend,
+from basketlens.operators import (audit, behaviour, cleaning, forecast, insights, integration, inventory, legacy, recommend,
                                   rfm, sales, timeseries)
 from basketlens.plans import jobs
 from basketlens.sources import tables
@@ -45,6 +45,10 @@ CASES = [
     (jobs.product_similarity, recommend.PRODUCT_SIMILARITY_SQL),
     (jobs.recommend_batch, recommend.RECOMMEND_BATCH_SQL),
     (jobs.recommend_products, recommend.RECOMMEND_PRODUCTS_SQL),
+    (jobs.basket_pairs, behaviour.BASKET_PAIRS_SQL),
+    (jobs.cohort_retention, behaviour.COHORT_RETENTION_SQL),
+    (jobs.order_visit_attribution, behaviour.ORDER_VISIT_ATTRIBUTION_SQL),
+    (jobs.review_words, behaviour.REVIEW_WORDS_SQL),
     (jobs.demand_stats, inventory.DEMAND_STATS_SQL),
     (jobs.reorder_points, inventory.REORDER_POINTS_SQL),
     (jobs.segment_revenue, insights.SEGMENT_REVENUE_SQL),
@@ -87,3 +91,15 @@ def test_sql_batch_statements_match_dataframe_forms(spark):
         problems = compare_rows([tuple(r) for r in df.collect()], df.columns,
                                 [tuple(r) for r in via_sql.collect()], via_sql.columns)
         assert not problems, (name, problems)
+
+
+def test_segment_migration_compares_the_segments_of_two_dates(spark):
+    root, found = data_root("sf0.001"), []
+    for day in ("2023-12-31", "2024-12-31"):
+        con = duck(root)
+        con.execute(f"""CREATE OR REPLACE VIEW shop_orders AS SELECT * FROM read_parquet('{root}/shop_orders.parquet')
+                        WHERE order_date <= DATE '{day}'""")
+        found.append({row[0]: row[-1] for row in con.sql(rfm.RFM_SEGMENTS_SQL).fetchall()})
+    before, after = found
+    expected = {(c, before[c], after[c]) for c in before if before[c] != after[c]}
+    assert expected and {tuple(row) for row in jobs.segment_migration(spark, root).collect()} == expected
