@@ -34,7 +34,12 @@ def effective_margin(order_items: DataFrame, products: DataFrame) -> DataFrame:
     products carries one row per product; the cost of units is then exactly
     ``cost * units``.
     """
-    per_product = dedup_order_items(order_items).groupBy("product_id").agg(
+    return margin_of_lines(dedup_order_items(order_items), products)
+
+
+def margin_of_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``effective_margin`` of lines without repeats."""
+    per_product = lines.groupBy("product_id").agg(
         F.sum(net_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
     joined = per_product.join(
         products.select("product_id", "category", "cost").where(F.col("category").isNotNull()), "product_id")
@@ -114,7 +119,12 @@ def device_country_conversion(web_sessions: DataFrame, customers: DataFrame, sho
 
 def revenue_overstatement(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Revenue of every status against completed orders only, and the overstatement in percent."""
-    per_order = dedup_order_items(order_items).groupBy("order_id").agg(F.sum(net_revenue()).alias("revenue"))
+    return overstatement_of_lines(dedup_order_items(order_items), shop_orders)
+
+
+def overstatement_of_lines(lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """``revenue_overstatement`` of lines without repeats."""
+    per_order = lines.groupBy("order_id").agg(F.sum(net_revenue()).alias("revenue"))
     joined = per_order.join(shop_orders.select("order_id", "status"), "order_id")
     totals = joined.agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(EXACT).alias("naive_total"),

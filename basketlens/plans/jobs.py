@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -428,7 +429,14 @@ def _has_stage(spark, folder: str, name: str) -> bool:
 
 
 def run_sql_batch(spark, root):
-    return phases.run_sql_batch(_t(spark, root), job_dir(spark, "run_sql_batch", root))
+    out = f"{job_dir(spark, 'run_sql_batch', root)}/{uuid.uuid4().hex}"
+    return phases.run_sql_batch(_t(spark, root), out)
+
+
+def run_sql_file(spark, root, path: str):
+    """Run the statements of the script at ``path``; each run writes to a folder of its own."""
+    out = f"{job_dir(spark, 'run_sql_file', root)}/{uuid.uuid4().hex}"
+    return phases.run_sql_file(_t(spark, root), path, out)
 
 
 def business_summary_document(spark, root):

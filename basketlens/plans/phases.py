@@ -9,7 +9,10 @@ run stopped between phases restarts without redoing earlier work.
 from __future__ import annotations
 
 import logging
+import re
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from basketlens.operators import cleaning, forecast, insights, inventory, legacy
 from basketlens.operators.integration import clean_products
 from basketlens.operators.sales import BUSINESS_QUERIES, business_sql
 from basketlens.sources.schemas import CORE_TABLES
-from basketlens.sources.stages import fingerprint, manifest, read_stage, write_and_reload, write_stage
+from basketlens.sources.stages import cut_lineage, fingerprint, manifest, read_stage, write_and_reload, write_stage
 from basketlens.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
@@ -36,8 +39,9 @@ def _count(spark: SparkSession, folder: str, name: str) -> int:
 def clean_phase(tables: ShopTables, out: str) -> DataFrame:
     """Write the eight analysis-ready stage tables; each raw input is read once.
 
-    ``category_month_revenue`` is built from the written ``clean_order_items``,
-    so the line deduplication runs once.
+    Later outputs are built from tables already written. Customers and products,
+    which need their medians or quartiles first, are copied once to the shared
+    work folder and read from there.
     """
     spark = tables.spark
     written = []
@@ -47,15 +51,16 @@ def clean_phase(tables: ShopTables, out: str) -> DataFrame:
         written.append((name, _count(spark, out, name)))
         return reloaded
 
-    put("clean_customers", cleaning.clean_customers(tables.customers))
+    put("clean_customers", cleaning.clean_customers(cut_lineage(tables.customers)))
     put("clean_legacy_customers", legacy.clean_legacy_customers(tables.legacy_customers))
-    put("clean_products", clean_products(tables.products, tables.supplier_catalog))
+    merged = put("clean_products", clean_products(cut_lineage(tables.products), tables.supplier_catalog))
+    products = merged.where(F.col("merge_side") != "right_only").select("product_id", "category")
     lines = put("clean_order_items", cleaning.clean_order_items(tables.order_items))
-    put("clean_reviews_with_text", cleaning.reviews_with_text(tables.reviews))
-    put("clean_reviews_full", tables.reviews)
+    reviews = put("clean_reviews_full", tables.reviews)
+    put("clean_reviews_with_text", cleaning.reviews_with_text(reviews))
     completed = lines.join(cleaning.completed_orders(tables.shop_orders)
                            .select("order_id", "customer_id", "order_date"), "order_id")
-    put("category_month_revenue", timeseries.category_month_from_lines(completed, tables.products))
+    put("category_month_revenue", timeseries.category_month_from_lines(completed, products))
     put("weekly_active_customers", timeseries.weekly_active_customers(tables.web_sessions))
     return manifest(spark, written)
 
@@ -107,8 +112,10 @@ def run_sql_batch(tables: ShopTables, out: str,
     """Run SQL statements in order, saving result k as ``query_0k``; a failure is reported and skipped.
 
     Plans are lazy, so errors surface at the write; each statement's write is
-    guarded on its own and nothing is written for a failing one. Returns one
-    row per statement: query_number, ok and row_count (NULL when not ok).
+    guarded on its own and nothing is written for a failing one. Give every run
+    an ``out`` folder of its own, so that no result of an earlier run stands in
+    for a failed statement. Returns one row per statement: query_number, ok and
+    row_count (NULL when not ok).
     """
     spark = tables.spark
     register_views(tables)
@@ -125,26 +132,50 @@ def run_sql_batch(tables: ShopTables, out: str,
     return spark.createDataFrame(results, "query_number int, ok boolean, row_count bigint")
 
 
+def split_statements(script: str) -> list[str]:
+    """Statements of a SQL script: semicolons end them, except inside quotes and comments."""
+    quoted = r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`"
+    comment = r"--[^\n]*|/\*.*?\*/"
+    pieces = re.findall(rf"(?:{quoted}|{comment}|[^;])+", script, re.DOTALL)
+    return [piece.strip() for piece in pieces if re.sub(comment, "", piece, flags=re.DOTALL).strip()]
+
+
+def run_sql_file(tables: ShopTables, path: str, out: str) -> DataFrame:
+    """Run the statements of a script file as ``run_sql_batch`` does; a missing file gives no rows."""
+    try:
+        script = "\n".join(row[0] for row in tables.spark.read.text(path, wholetext=True).collect())
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.warning("no script at %s", path)
+        script = ""
+    return run_sql_batch(tables, out, [(path, text) for text in split_statements(script)])
+
+
 def _as_list(df: DataFrame) -> F.Column:
-    """A small result table as one array of structs (a scalar subquery)."""
-    return df.select(F.collect_list(F.struct(*[F.col(c) for c in df.columns]))).scalar()
+    """A small result table as one array of structs, sorted by its columns (a scalar subquery)."""
+    return df.select(F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in df.columns])))).scalar()
 
 
-def business_summary(tables: ShopTables, lines: DataFrame, segments: DataFrame) -> DataFrame:
+def business_summary(tables: ShopTables, lines: DataFrame, segments: DataFrame, all_lines: DataFrame | None = None,
+                     risk: DataFrame | None = None) -> DataFrame:
     """The eight business answers as one row of nested columns.
 
     Every answer is a small aggregated table (segments, months, categories,
     top-k lists), turned into an array by a scalar subquery; no fact rows
-    reach the driver.
+    reach the driver. ``all_lines`` (cleaned lines of every order) and ``risk``
+    may pass tables that the caller has already written.
     """
     spark = tables.spark
     products = tables.products
-    monthly = timeseries.monthly_revenue_from_lines(lines, products)
+    all_lines = cleaning.clean_order_items(tables.order_items) if all_lines is None else all_lines
+    monthly = cut_lineage(timeseries.monthly_revenue_from_lines(lines, products))
     customers = cleaning.clean_customers(tables.customers)
     ratings = insights.customer_ratings(tables.reviews, segments)
-    risk = inventory.stockout_risk(inventory.demand_stats(lines), tables.supplier_catalog)
+    if risk is None:
+        risk = inventory.stockout_risk(inventory.demand_stats(lines), tables.supplier_catalog)
     corr = insights.rating_frequency_corr(ratings)
-    overstated = insights.revenue_overstatement(tables.order_items, tables.shop_orders)
+    overstated = insights.overstatement_of_lines(all_lines, tables.shop_orders)
     doc = spark.range(1).select(
         F.struct(
             _as_list(insights.segment_revenue(segments)).alias("revenue"),
@@ -155,7 +186,7 @@ def business_summary(tables: ShopTables, lines: DataFrame, segments: DataFrame)
             _as_list(timeseries.revenue_peak_trough(monthly)).alias("peak_trough"),
             _as_list(timeseries.seasonal_average(monthly)).alias("seasonal"),
         ).alias("q2_seasonality"),
-        _as_list(insights.effective_margin(tables.order_items, products)).alias("q3_margin"),
+        _as_list(insights.margin_of_lines(all_lines, products)).alias("q3_margin"),
         F.struct(
             corr.select(F.struct("*")).scalar().alias("correlation"),
             _as_list(insights.rating_by_repeat(ratings)).alias("by_repeat"),
@@ -173,11 +204,13 @@ def business_summary(tables: ShopTables, lines: DataFrame, segments: DataFrame)
     return doc
 
 
-def write_business_summary(tables: ShopTables, lines: DataFrame, segments: DataFrame, out: str) -> DataFrame:
-    """Write the summary document as JSON (one nested record) and return it as read back."""
+def write_business_summary(tables: ShopTables, lines: DataFrame, segments: DataFrame, out: str,
+                           **written: DataFrame) -> DataFrame:
+    """Write the summary document as JSON (one nested record) and return it as read back, types included."""
     path = f"{out.rstrip('/')}/business_summary"
-    business_summary(tables, lines, segments).coalesce(1).write.mode("overwrite").json(path)
-    return tables.spark.read.json(path)
+    document = business_summary(tables, lines, segments, **written)
+    document.coalesce(1).write.mode("overwrite").json(path)
+    return tables.spark.read.schema(document.schema).json(path)
 
 
 def retail_batch_run(tables: ShopTables, out: str) -> DataFrame:
@@ -187,14 +220,15 @@ def retail_batch_run(tables: ShopTables, out: str) -> DataFrame:
     table and shared by the analysis phase and the summary.
     """
     spark = tables.spark
-    stage, analysis, answers = f"{out}/stage", f"{out}/analysis", f"{out}/sql"
+    stage, analysis, answers = f"{out}/stage", f"{out}/analysis", f"{out}/sql-{uuid.uuid4().hex}"
     cleaned = clean_phase(tables, stage).collect()
     lines = write_and_reload(completed_lines_from_stage(spark, stage, tables.shop_orders),
                              f"{out}/scratch", "completed_lines")
     analysed = analyze_phase(tables, stage, analysis, lines).collect()
     batch = run_sql_batch(tables, answers).collect()
     segments = read_stage(spark, analysis, "rfm_segments")
-    write_business_summary(tables, lines, segments, out)
+    write_business_summary(tables, lines, segments, out, all_lines=read_stage(spark, stage, "clean_order_items"),
+                           risk=read_stage(spark, analysis, "stockout_risk_all"))
     rows = [(r["output"], r["row_count"]) for r in cleaned + analysed]
     rows += [(f"query_{r['query_number']:02d}", r["row_count"]) for r in batch if r["ok"]]
     rows.append(("business_summary", 1))

@@ -105,13 +105,13 @@ def read_legacy_export(spark: SparkSession, path: str, fmt: str = "parquet",
                        tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """Read the legacy CRM export as text and map missing-value tokens to NULL.
 
-    ``fmt='csv'`` reads a quoted CSV with a header, every column as a string
-    (no type inference); Parquet input has string columns already.
+    ``fmt='csv'`` reads a quoted CSV with a header line and the export's
+    columns in their usual order, whatever the header calls them. All columns
+    are text; nothing is inferred.
     """
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-               .option("inferSchema", False).option("nullValue", None)
-               .option("emptyValue", "").csv(path))
+               .option("lineSep", "\n").schema(LEGACY_CUSTOMERS).csv(path))
     else:
         raw = spark.read.schema(LEGACY_CUSTOMERS).parquet(path)
     return nullify_tokens(raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns]), tokens)
@@ -123,7 +123,8 @@ def read_catalog_csv(spark: SparkSession, path: str, tokens: tuple[str, ...] = N
     Headers are stripped of padding; values that do not parse as the
     declared type become NULL (``try_cast``) instead of failing the job.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("inferSchema", False).csv(path))
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("lineSep", "\n").option("inferSchema", False).csv(path))
     raw = raw.toDF(*[c.strip() for c in raw.columns])
     text = nullify_tokens(raw, tokens)
     return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SUPPLIER_CATALOG])

@@ -86,6 +86,18 @@ def test_sql_batch_reports_failure_and_continues(spark, work_dir):
     assert not os.path.exists(os.path.join(work_dir, "query_02"))
 
 
+def test_script_is_split_at_semicolons_outside_quotes_and_comments(spark, work_dir):
+    script = "SELECT 'a;b' AS x; -- one; two\nSELECT 1 /* ; */ AS y;\n ;SELECT \";\" AS z; -- the end;\n"
+    assert [s.splitlines()[-1] for s in phases.split_statements(script)] == [
+        "SELECT 'a;b' AS x", "SELECT 1 /* ; */ AS y", 'SELECT ";" AS z']
+    t = ShopTables(spark, data_root("sf0.001"))
+    assert phases.run_sql_file(t, os.path.join(work_dir, "missing.sql"), work_dir).count() == 0
+    with open(os.path.join(work_dir, "script.sql"), "w") as file:
+        file.write(script)
+    rows = phases.run_sql_file(t, os.path.join(work_dir, "script.sql"), work_dir).collect()
+    assert [tuple(r) for r in rows] == [(1, True, 1), (2, True, 1), (3, True, 1)]
+
+
 def test_batch_run_manifest_and_rerun(spark):
     root = data_root("sf0.001")
     first = {r.output: r.row_count for r in jobs.retail_batch_run(spark, root).collect()}
@@ -139,7 +151,7 @@ def test_csv_round_trip_of_catalog_and_legacy(spark, work_dir):
     assert back.exceptAll(catalog).count() == 0
     legacy = read_legacy_export(spark, f"{root}/legacy_customers.parquet")
     legacy_back = read_legacy_export(spark, write_csv(legacy, os.path.join(work_dir, "legacy_csv")), fmt="csv")
-    assert legacy_back.count() == legacy.count()
+    assert legacy_back.exceptAll(legacy).count() == 0 and legacy.exceptAll(legacy_back).count() == 0
 
 
 def test_stream_jobs_read_tables_of_part_files(spark, work_dir):
