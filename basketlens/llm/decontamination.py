@@ -2,10 +2,14 @@
 
 Texts become templates: numbers, units after a number, and capitalised words
 inside a sentence turn into typed placeholders, everything else into lower
-case. Windows of template words join by hash. Where an item and a document
-share a window, the document is laid beside the whole item: enough template
-words must agree, and the values in the placeholders must be consistent, that
-is, equal values of the item stand for equal values in the document.
+case. Windows of template words of a document are looked up among those of
+the items. Where the two share windows, the document is laid beside the whole
+item at each of these places and a few words further on or back, because words
+put in or left out move the rest of an item. Enough of the item's template words
+must be found at any of the places, and the values in the placeholders must be
+consistent, that is, equal values of the item can stand for equal values in the
+document. Items that are too short or have too few words for a window are
+also found where all their words follow each other unchanged.
 
 Everything is built from Spark SQL functions.
 """
@@ -13,13 +17,17 @@ Everything is built from Spark SQL functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8
-# Every fourth window of a document is looked up among all windows of the items,
-# which finds any run of WINDOW + STRIDE - 1 common template words.
+# Places up to REACH words away from a shared window count too, where RUN words in a row agree (by chance, single words often do).
+REACH = 4
+RUN = 3
+# Every fourth window of a document is looked up.
 STRIDE = 4
 LEAST_AGREEMENT = 0.6
 # A window needs this many words that aren't placeholders.
@@ -36,9 +44,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def raw_words(text: Column) -> Column:
-    """Words and numbers of a text; capitalised words inside a sentence are marked with ``~``."""
+    """Words and numbers of a text; capitalised words inside a sentence are marked with ``~``, and several in a row are one name."""
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", "~")
-    return F.regexp_extract_all(marked, F.lit(r"~?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"), F.lit(0))
+    return F.regexp_extract_all(marked, F.lit(r"~\p{L}+(?: ~\p{L}+)*|\p{L}+|\p{N}+(?:[.,]\p{N}+)*"), F.lit(0))
+
+
+def plain_words(text: Column) -> Column:
+    """Words and numbers of a text in lower case, whatever stands before them."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+|\p{N}+(?:[.,]\p{N}+)*"), F.lit(0))
 
 
 def template(words: Column) -> Column:
@@ -54,10 +67,38 @@ def template(words: Column) -> Column:
     return F.transform(words, place)
 
 
-def windows(words: Column, size: int, stride: int) -> Column:
-    """``(at, hash)`` of every ``stride``-th window of a template."""
-    starts = F.when(F.size(words) >= F.lit(size), F.sequence(F.lit(1), F.size(words) - F.lit(size - 1), F.lit(stride)))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at, size)).alias("hash")))
+def windows(words: Column, size: Column, whole: bool) -> Column:
+    """``(whole, at, hash)`` of every window of ``size`` words; ``whole`` tells windows of unchanged items from those of templates."""
+    starts = (F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + F.lit(1)))
+              .otherwise(F.array().cast("array<int>")))
+    return F.transform(starts, lambda at: F.struct(F.lit(whole).alias("whole"), at.alias("at"),
+                                                   F.xxhash64(F.lit(whole), F.slice(words, at, size)).alias("hash")))
+
+
+def window_size(length: Column) -> Column:
+    """Words in a window of an item of ``length`` words.
+
+    With one word put in or left out, an item of 11 words or more still has an
+    unchanged half, so its windows are no longer than that. In shorter items,
+    half the words are too common to tell anything.
+    """
+    return F.when(length > F.lit(10), F.least(F.lit(WINDOW), F.floor(length / F.lit(2)).cast("int"))).otherwise(F.least(F.lit(WINDOW), length))
+
+
+def item_windows(items: DataFrame) -> DataFrame:
+    """``item_id, length, size, whole, item_at, hash`` of the windows by which items are found."""
+    def telling(words: Column) -> Column:
+        return F.filter(windows(words, F.col("size"), False), lambda w: F.size(
+            F.filter(F.slice(words, w["at"], F.col("size")), lambda word: ~word.startswith("<"))) >= F.lit(LEAST_WORDS))
+
+    plain = F.size("plain")
+    return (items.withColumn("length", F.size("item_words")).withColumn("size", window_size(F.col("length")))
+            .withColumn("parts", bind(bind(F.col("item_words"), template), telling))
+            .withColumn("all", F.when((F.col("length") <= F.lit(WINDOW)) | (F.size("parts") == F.lit(0)), windows(F.col("plain"), plain, True))
+                        .otherwise(F.slice("parts", 1, 0)))
+            .select("item_id", "length", "size", plain.alias("plain"), F.explode(F.concat("parts", "all")).alias("w"))
+            .select("item_id", "length", F.when(F.col("w.whole"), F.col("plain")).otherwise(F.col("size")).alias("size"),
+                    "w.whole", F.col("w.at").alias("item_at"), "w.hash"))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -66,57 +107,89 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
 
     ``agreement`` is the share of the item's template words found in place,
     ``changed_slots`` the number of placeholders with another value than the
-    item's. Items of fewer than ``WINDOW + STRIDE - 1`` words are too short to
-    tell from ordinary prose and match nothing; neither do null texts. Rows
-    that repeat an id are looked at one by one and reported once. Other
-    columns are ignored.
+    item's. Items of fewer than ``WINDOW + STRIDE - 1`` words and null texts match
+    nothing. Rows that repeat an id are looked
+    at one by one and reported once. Other columns are ignored. Every executor
+    holds the hashes of the items' windows, about one for each word of the
+    benchmark.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    items = items.select(F.col(item_column).alias("item_id"), raw_words(F.col(item_text_column)).alias("item_words")).distinct()
-    items = items.where(F.size("item_words") >= WINDOW + STRIDE - 1)
-
-    in_items = (items.select("item_id", "item_words", bind(F.col("item_words"), template).alias("item_template"))
-                .select("item_id", "item_words", "item_template",
-                        F.explode(bind(F.col("item_template"), lambda words: windows(words, WINDOW, 1))).alias("w"))
-                .where(F.size(F.filter(F.slice("item_template", F.col("w.at"), WINDOW), lambda word: ~word.startswith("<")))
-                       >= LEAST_WORDS)
-                .select("item_id", F.size("item_words").alias("length"), F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")))
-    in_docs = docs.select("doc_id", F.explode(bind(bind(raw_words(F.col("text")), template),
-                                                   lambda words: windows(words, WINDOW, STRIDE))).alias("w"))
-    places = (in_docs.select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")).join(in_items, "hash")
-              .select("doc_id", "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    text = F.col(item_text_column)
+    items = (items.select(F.col(item_column).alias("item_id"), raw_words(text).alias("item_words"), plain_words(text).alias("plain"))
+             .distinct().where(F.size("item_words") >= WINDOW + STRIDE - 1))
+    in_items = item_windows(items)
+    sizes = in_items.select(F.struct(F.collect_set(F.when(~F.col("whole"), F.col("size"))).alias("parts"),
+                                     F.collect_set(F.when(F.col("whole"), F.col("size"))).alias("all"))).scalar()
+    in_docs = (docs.select("doc_id", "text", sizes.alias("sizes"))
+               .select("doc_id", F.explode(F.concat(
+                   F.flatten(bind(bind(raw_words(F.col("text")), template), lambda words: F.transform(
+                       "sizes.parts", lambda size: windows(words, size, False)))),
+                   F.flatten(F.transform("sizes.all", lambda size: bind(
+                       plain_words(F.col("text")), lambda words: windows(words, size, True)))))).alias("w"))
+               .select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
+               .where((F.col("at") - F.lit(1)) % F.lit(STRIDE) == F.lit(0)))
+    # Places less than an item's length apart share a region. Unchanged items are settled and have no place.
+    places = (in_docs.join(F.broadcast(in_items.drop("size")), "hash")
+              .select("doc_id", "item_id", "length", F.when(~F.col("whole"), F.col("at") - F.col("item_at")).alias("shift")).distinct()
+              .withColumn("region", F.floor(F.col("shift") / F.col("length")))
+              .withColumn("region", F.explode(F.array(F.col("region"), F.col("region") - F.lit(1))))
+              .groupBy("doc_id", "item_id", "length", "region").agg(F.sort_array(F.collect_set("shift")).alias("shifts")))
     found = (places.groupBy(F.col("doc_id").alias("found_id"))
-             .agg(F.collect_list(F.struct("item_id", "length", "shift")).alias("places")))
+             .agg(F.collect_set(F.struct("item_id", "length", "shifts")).alias("places")))
 
     def beside(words: Column) -> Column:
-        """The document's words at each place where an item may lie; ``skipped`` words of the item come before the text."""
-        return F.transform("places", lambda place: bind(F.greatest(-place["shift"], F.lit(0)), lambda skipped: F.struct(
-            place["item_id"].alias("item_id"), skipped.alias("skipped"),
-            F.slice(words, F.greatest(place["shift"], F.lit(0)) + F.lit(1), place["length"] - skipped).alias("words"))))
+        """The document's words around each place where an item may lie; ``skipped`` words of the document come before them."""
+        def cut(place: Column) -> Column:
+            first = F.greatest(F.coalesce(F.array_min(place["shifts"]), F.lit(0)) - F.lit(REACH), F.lit(0))
+            last = F.coalesce(F.array_max(place["shifts"]) + place["length"] + F.lit(REACH), F.lit(0))
+            return F.struct(place["item_id"].alias("item_id"), place["length"].alias("length"), place["shifts"].alias("shifts"),
+                            first.alias("skipped"), F.slice(words, first + F.lit(1), F.greatest(last - first, F.lit(0))).alias("words"))
+
+        return F.transform("places", cut)
 
     pairs = (docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")))
              .select("doc_id", F.explode(bind(raw_words(F.col("text")), beside)).alias("p")).select("doc_id", "p.*")
-             .join(items, "item_id"))
+             .join(items.select("item_id", F.size("item_words").alias("length"), "item_words").distinct(), ["item_id", "length"]))
     return judge(pairs)
 
 
 def judge(pairs: DataFrame) -> DataFrame:
-    """Compare items with the words beside them, position by position."""
-    positions = F.transform(template(F.col("words")), lambda word, at: F.struct(
-        word.alias("ours"), F.get(F.col("words"), at).alias("our_value"),
-        F.get(F.col("item_template"), at + F.col("skipped")).alias("theirs"),
-        F.get(F.col("item_words"), at + F.col("skipped")).alias("their_value")))
-    same = F.filter("positions", lambda p: p["ours"] == p["theirs"])
-    slots = F.filter("same", lambda p: p["ours"].startswith("<"))
-    values = F.array_distinct(F.transform("slots", lambda p: F.struct(p["their_value"], p["our_value"])))
-    return (pairs.withColumn("item_template", bind(F.col("item_words"), template))
-            .withColumn("positions", positions).withColumn("same", same).withColumn("slots", slots)
-            .withColumn("agreement", F.size("same") / F.size("item_words"))
-            .where((F.col("agreement") >= LEAST_AGREEMENT)
-                   & (F.size(values) == F.size(F.array_distinct(F.transform("slots", lambda p: p["their_value"])))))
+    """Compare items with the words around them, position by position, at all places together."""
+    def positions(ours: Column, theirs: Column, near: Column) -> Column:
+        """Each item position found at any place: its template word, its value and the document's values there."""
+        def position(word: Column, at: Column) -> Column:
+            def same(shift: Column, step: int = 0) -> Column:
+                return F.get(ours, at + shift + F.lit(step)) == F.get(theirs, at + F.lit(step))
+
+            def in_run(shift: Column) -> Column:
+                runs = [[same(shift, step) for step in range(first, first + RUN) if step] for first in range(1 - RUN, 1)]
+                return reduce(or_, [reduce(and_, run) for run in runs])
+
+            places = F.filter(near, lambda n: same(n["shift"]) & (n["shared"] | in_run(n["shift"])))
+            return F.struct(word.alias("word"), F.get(F.col("item_words"), at).alias("value"),
+                            F.transform(places, lambda n: F.get(F.col("words"), at + n["shift"])).alias("ours"))
+
+        return F.filter(F.transform(theirs, position), lambda p: F.size(p["ours"]) > F.lit(0))
+
+    around = F.array_distinct(F.flatten(F.transform("shifts", lambda s: F.sequence(s - F.lit(REACH), s + F.lit(REACH)))))
+    near = F.transform(around, lambda s: F.struct((s - F.col("skipped")).alias("shift"), F.array_contains("shifts", s).alias("shared")))
+    found = bind(template(F.col("words")), lambda ours: bind(template(F.col("item_words")), lambda theirs: bind(
+        near, lambda n: positions(ours, theirs, n))))
+
+    def consistent(slots: Column) -> Column:
+        return F.forall(slots, lambda a: F.exists(a["ours"], lambda value: F.forall(
+            slots, lambda b: (b["value"] != a["value"]) | F.array_contains(b["ours"], value))))
+
+    def verdict(found: Column) -> Column:
+        return bind(F.filter(found, lambda p: p["word"].startswith("<")), lambda slots: F.struct(
+            (F.size(found) / F.col("length")).alias("agreement"), consistent(slots).alias("consistent"),
+            F.size(F.filter(slots, lambda p: ~F.array_contains(p["ours"], p["value"]))).alias("changed_slots")))
+
+    unchanged = F.struct(F.lit(1.0).alias("agreement"), F.lit(True).alias("consistent"), F.lit(0).alias("changed_slots"))
+    return (pairs.select("doc_id", "item_id", F.when(F.size("shifts") == F.lit(0), unchanged).otherwise(bind(found, verdict)).alias("v"))
+            .where((F.col("v.agreement") >= LEAST_AGREEMENT) & F.col("v.consistent"))
             .groupBy("doc_id", "item_id")
-            .agg(F.max("agreement").alias("agreement"),
-                 F.min(F.size(F.filter("slots", lambda p: p["their_value"] != p["our_value"]))).alias("changed_slots")))
+            .agg(F.max("v.agreement").alias("agreement"), F.min("v.changed_slots").alias("changed_slots")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

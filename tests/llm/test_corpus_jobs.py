@@ -133,6 +133,17 @@ def test_benchmark_items_with_other_values(spark):
     assert found == {0: 0, 1: 3}  # the third text gives 12 two values at once
 
 
+def test_benchmark_items_with_words_put_in_or_left_out(spark):
+    # Items and documents are made up.
+    item = "the old miller sold seven sacks of flour to Berlin because his mill had burned down before the harvest"
+    short = "a farmer ate nine green pears before his breakfast while reading the paper"
+    items = spark.createDataFrame([(1, item), (2, short)], "item_id bigint, text string")
+    docs = odd_rows(spark, [item.replace("to Berlin", "straight to Berlin"), item.replace("Berlin", "New York"), item.replace("flour ", ""),
+                            f"Once {short.replace('before', 'long before')} again", "the old miller sold seven sacks of flour and went home"])
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 2)}
+
+
 def test_personal_data(spark):
     tagger = personal_data.train(personal_data.packaged_examples())
     # Addresses, numbers and the key are made up.
