@@ -2,7 +2,7 @@
 
 Texts become templates: numbers, units after a number, and capitalised words
 inside a sentence turn into typed placeholders, everything else into lower
-case. Windows of template words of a document are looked up among those of
+case. Every window of template words of a document is looked up among those of
 the items. Where the two share windows, the document is laid beside the whole
 item at each of these places and a few words further on or back, because words
 put in or left out move the rest of an item. Enough of the item's template words
@@ -27,8 +27,6 @@ WINDOW = 8
 # Places up to REACH words away from a shared window count too, where RUN words in a row agree (by chance, single words often do).
 REACH = 4
 RUN = 3
-# Every fourth window of a document is looked up.
-STRIDE = 4
 LEAST_AGREEMENT = 0.6
 # A window needs this many words that aren't placeholders.
 LEAST_WORDS = 4
@@ -67,12 +65,25 @@ def template(words: Column) -> Column:
     return F.transform(words, place)
 
 
-def windows(words: Column, size: Column, whole: bool) -> Column:
-    """``(whole, at, hash)`` of every window of ``size`` words; ``whole`` tells windows of unchanged items from those of templates."""
+def part_hashes(words: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass hashes of every four words in a row to ``use``; two of them make up any window of 4 to 8 words."""
+    def joined(hashes: Column, step: int) -> Column:
+        return F.transform(hashes, lambda h, at: F.xxhash64(h, F.get(hashes, at + F.lit(step))))
+
+    return bind(F.transform(words, lambda word: F.xxhash64(word)), lambda ones: bind(joined(ones, 1), lambda twos: bind(joined(twos, 2), use)))
+
+
+def part_windows(fours: Column, size: Column) -> Column:
+    """Hashes of every window of ``size`` words, 4 to 8, from those of every four words."""
+    return F.transform(F.slice(fours, F.lit(1), F.greatest(F.size(fours) - size + F.lit(1), F.lit(0))),
+                       lambda h, at: F.xxhash64(h, F.get(fours, at + size - F.lit(4))))
+
+
+def whole_windows(words: Column, size: Column) -> Column:
+    """Hashes of every window of ``size`` words, for items that must be found unchanged."""
     starts = (F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + F.lit(1)))
               .otherwise(F.array().cast("array<int>")))
-    return F.transform(starts, lambda at: F.struct(F.lit(whole).alias("whole"), at.alias("at"),
-                                                   F.xxhash64(F.lit(whole), F.slice(words, at, size)).alias("hash")))
+    return F.transform(starts, lambda at: F.xxhash64(F.lit("whole"), F.slice(words, at, size)))
 
 
 def window_size(length: Column) -> Column:
@@ -88,13 +99,17 @@ def window_size(length: Column) -> Column:
 def item_windows(items: DataFrame) -> DataFrame:
     """``item_id, length, size, whole, item_at, hash`` of the windows by which items are found."""
     def telling(words: Column) -> Column:
-        return F.filter(windows(words, F.col("size"), False), lambda w: F.size(
-            F.filter(F.slice(words, w["at"], F.col("size")), lambda word: ~word.startswith("<"))) >= F.lit(LEAST_WORDS))
+        size = F.col("size")
+        hashes = part_hashes(words, lambda fours: part_windows(fours, size))
+        return F.filter(F.transform(hashes, lambda h, at: F.struct(F.lit(False).alias("whole"), (at + F.lit(1)).alias("at"), h.alias("hash"))),
+                        lambda w: F.size(F.filter(F.slice(words, w["at"], size), lambda word: ~word.startswith("<"))) >= F.lit(LEAST_WORDS))
 
     plain = F.size("plain")
+    whole = F.transform(whole_windows(F.col("plain"), plain), lambda h: F.struct(F.lit(True).alias("whole"), F.lit(1).alias("at"), h.alias("hash")))
     return (items.withColumn("length", F.size("item_words")).withColumn("size", window_size(F.col("length")))
-            .withColumn("parts", bind(bind(F.col("item_words"), template), telling))
-            .withColumn("all", F.when((F.col("length") <= F.lit(WINDOW)) | (F.size("parts") == F.lit(0)), windows(F.col("plain"), plain, True))
+            .withColumn("parts", F.when(F.col("size") >= F.lit(LEAST_WORDS), bind(bind(F.col("item_words"), template), telling))
+                        .otherwise(F.slice(whole, 1, 0)))
+            .withColumn("all", F.when((F.col("length") <= F.lit(WINDOW)) | (F.size("parts") == F.lit(0)), whole)
                         .otherwise(F.slice("parts", 1, 0)))
             .select("item_id", "length", "size", plain.alias("plain"), F.explode(F.concat("parts", "all")).alias("w"))
             .select("item_id", "length", F.when(F.col("w.whole"), F.col("plain")).otherwise(F.col("size")).alias("size"),
@@ -107,8 +122,8 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
 
     ``agreement`` is the share of the item's template words found in place,
     ``changed_slots`` the number of placeholders with another value than the
-    item's. Items of fewer than ``WINDOW + STRIDE - 1`` words and null texts match
-    nothing. Rows that repeat an id are looked
+    item's. Items without a word and null texts match nothing; an item of one
+    word is found wherever that word stands. Rows that repeat an id are looked
     at one by one and reported once. Other columns are ignored. Every executor
     holds the hashes of the items' windows, about one for each word of the
     benchmark.
@@ -116,18 +131,18 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     text = F.col(item_text_column)
     items = (items.select(F.col(item_column).alias("item_id"), raw_words(text).alias("item_words"), plain_words(text).alias("plain"))
-             .distinct().where(F.size("item_words") >= WINDOW + STRIDE - 1))
+             .distinct().where(F.size("plain") > 0))
     in_items = item_windows(items)
     sizes = in_items.select(F.struct(F.collect_set(F.when(~F.col("whole"), F.col("size"))).alias("parts"),
                                      F.collect_set(F.when(F.col("whole"), F.col("size"))).alias("all"))).scalar()
     in_docs = (docs.select("doc_id", "text", sizes.alias("sizes"))
                .select("doc_id", F.explode(F.concat(
-                   F.flatten(bind(bind(raw_words(F.col("text")), template), lambda words: F.transform(
-                       "sizes.parts", lambda size: windows(words, size, False)))),
-                   F.flatten(F.transform("sizes.all", lambda size: bind(
-                       plain_words(F.col("text")), lambda words: windows(words, size, True)))))).alias("w"))
-               .select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
-               .where((F.col("at") - F.lit(1)) % F.lit(STRIDE) == F.lit(0)))
+                   bind(bind(raw_words(F.col("text")), template), lambda words: part_hashes(words, lambda fours: F.transform(
+                       "sizes.parts", lambda size: part_windows(fours, size)))),
+                   F.transform("sizes.all", lambda size: bind(
+                       plain_words(F.col("text")), lambda words: whole_windows(words, size))))).alias("hashes"))
+               .select("doc_id", F.posexplode("hashes").alias("before", "hash"))
+               .select("doc_id", (F.col("before") + F.lit(1)).alias("at"), "hash"))
     # Places less than an item's length apart share a region. Unchanged items are settled and have no place.
     places = (in_docs.join(F.broadcast(in_items.drop("size")), "hash")
               .select("doc_id", "item_id", "length", F.when(~F.col("whole"), F.col("at") - F.col("item_at")).alias("shift")).distinct()

@@ -144,6 +144,16 @@ def test_benchmark_items_with_words_put_in_or_left_out(spark):
     assert found == {(0, 1), (1, 1), (2, 1), (3, 2)}
 
 
+def test_benchmark_items_at_any_offset_and_of_any_length(spark):
+    # Items and documents are made up.
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "12 + 7 - 3"), (3, "Who painted it?"), (4, " ?"),
+                                   (5, "seven grey geese walked slowly over our wet lawn")], "item_id bigint, text string")
+    texts = ["so " * k + text for text in ("What is the capital of France", "12 + 7 - 3", "who painted it", "seven grey geese walked slowly over our wet roof")
+             for k in range(5)]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(odd_rows(spark, [*texts, "12 + 8 - 3", "Who did?"]), items).collect()}
+    assert found == {(5 * place + k, item) for place, item in enumerate((1, 2, 3, 5)) for k in range(5)}
+
+
 def test_personal_data(spark):
     tagger = personal_data.train(personal_data.packaged_examples())
     # Addresses, numbers and the key are made up.
