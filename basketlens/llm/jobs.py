@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (bpe, decontamination, exact_dedup, hidden_markov, language, personal_data, sharding,
-                            similarity_join, token_files, warc)
+from basketlens.llm import (bpe, decontamination, exact_dedup, hidden_markov, language, packing, periodic_runs, personal_data,
+                            ranked_search, sharding, similarity_join, token_files, warc)
 
 SHARDS = 24
 END_ID = 1
+SEQUENCE_TOKENS = 4096
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -111,3 +112,35 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item, word for word or with other numbers, names or units."""
     return decontamination.contaminated(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack the token ids of all documents, each with an end id, into sequences; returns where every piece lies."""
+    tokens = bpe.encode(_documents(spark, root), word_vocabulary()).select(
+        "id", F.concat("ids", F.lit(END_ID.to_bytes(4, "little"))).alias("ids"))
+    pieces = packing.cut_documents(tokens, SEQUENCE_TOKENS).select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """How each document repeats itself: number of runs, the longest one, and digests of all runs and of the text without them."""
+    def text_of(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    found = periodic_runs.repeated_passages(docs).withColumn("longest", longest)
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        "longest.length", (-F.col("longest.period")).alias("period"),
+        F.floor(F.lit(1000) * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", text_of), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    index = ranked_search.build_index(_documents(spark, root))
+    return ranked_search.search(index, spark.read.parquet(f"{root}/benchmark.parquet")).select(
+        F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
