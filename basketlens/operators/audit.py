@@ -4,52 +4,62 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.cleaning import dedup_order_items, flag_price_outliers
-from basketlens.operators.integration import catalog_mismatches
-from basketlens.operators.legacy import flag_name_duplicates, prepare_legacy
+from basketlens.operators.cleaning import LINE_CONTENT, flag_price_outliers
+from basketlens.operators.legacy import is_test_account, normalize_headers, normalize_identity
 
 
-def _metric(name: str, df: DataFrame, value: F.Column) -> DataFrame:
-    return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
+def _metrics(df: DataFrame, **values: Column) -> DataFrame:
+    """One row per named aggregate of a table, all from a single pass over it."""
+    counted = df.agg(*[F.coalesce(value, F.lit(0)).cast("bigint").alias(name) for name, value in values.items()])
+    return counted.unpivot([], list(values), "metric", "value")
 
 
-def _rows(name: str, df: DataFrame) -> DataFrame:
-    return _metric(name, df, F.count(F.lit(1)))
+def legacy_metrics(legacy: DataFrame) -> DataFrame:
+    """Size, junk rows, repeated emails and names shared without an email, of rows counted per person first."""
+    named = normalize_headers(legacy)
+    blank = F.forall(F.array(*[F.col(f"`{c}`").cast("string") for c in named.columns]), lambda value: value.isNull())
+    people = (normalize_identity(named.withColumn("kept", ~blank & ~is_test_account("name", "email")))
+              .groupBy("kept", "email_clean", F.when(F.col("email_clean").isNull(), F.col("name_clean")).alias("name"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    rows, known = F.col("n"), F.col("email_clean").isNotNull()
+    return _metrics(people, legacy_rows=F.sum(rows), legacy_junk_dropped=F.sum(F.when(~F.col("kept"), rows)),
+                    legacy_repeated_emails=F.sum(F.when(F.col("kept") & known, rows - 1)),
+                    legacy_name_duplicates=F.sum(F.when(F.col("kept") & ~known & (rows >= 2), rows)))
+
+
+def catalog_metrics(products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sizes of both product lists, price outliers, and ids that only one side has."""
+    shop = flag_price_outliers(products).select("product_id", F.lit(1).alias("shop"), F.lit(0).alias("supplier"),
+                                                F.col("price_outlier").cast("int").alias("outlier"))
+    supplier = catalog.select(F.col("SKU").alias("product_id"), F.lit(0).alias("shop"), F.lit(1).alias("supplier"),
+                              F.lit(0).alias("outlier"))
+    ids = shop.unionByName(supplier).groupBy("product_id").agg(*[F.sum(c).alias(c) for c in ("shop", "supplier", "outlier")])
+    unknown = F.col("product_id").isNull()  # a missing id matches nothing
+    return _metrics(ids, products_rows=F.sum("shop"), catalog_rows=F.sum("supplier"), price_outliers=F.sum("outlier"),
+                    products_only_in_shop=F.sum(F.when(unknown | (F.col("supplier") == 0), F.col("shop"))),
+                    skus_only_in_catalog=F.sum(F.when(unknown | (F.col("shop") == 0), F.col("supplier"))))
 
 
 def cleaning_audit(customers: DataFrame, products: DataFrame, shop_orders: DataFrame, order_items: DataFrame,
                    reviews: DataFrame, legacy: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sizes, junk rows, duplicates, outliers and catalog mismatches, one row per metric.
 
-    Every metric is one global aggregate (partial per task, merged once);
-    the rows are unioned into one small table.
+    Every table gives all its metrics in one pass; only the products are read
+    once more before, for the quartiles of their prices.
     """
-    kept = prepare_legacy(legacy)
-    mismatches = catalog_mismatches(products, catalog)
-    kept_rows = kept.agg(F.count(F.lit(1)).alias("n"))
-    parts = [
-        _rows("customers_rows", customers),
-        _rows("products_rows", products),
-        _rows("shop_orders_rows", shop_orders),
-        _rows("order_items_rows", order_items),
-        _rows("reviews_rows", reviews),
-        _rows("legacy_rows", legacy),
-        _rows("catalog_rows", catalog),
-        _metric("legacy_junk_dropped", legacy, F.count(F.lit(1)) - kept_rows.select("n").scalar()),
-        _metric("legacy_repeated_emails", kept,
-                F.count("email_clean") - F.count_distinct("email_clean")),
-        _metric("legacy_name_duplicates", flag_name_duplicates(kept), F.coalesce(F.sum("rows"), F.lit(0))),
-        _metric("reviews_with_text", reviews, F.count("review_text")),
-        _metric("price_outliers", flag_price_outliers(products), F.count_if("price_outlier")),
-        _metric("products_only_in_shop", mismatches, F.count_if(F.col("side") == "left_only")),
-        _metric("skus_only_in_catalog", mismatches, F.count_if(F.col("side") == "right_only")),
-        _metric("duplicate_order_lines", order_items,
-                F.count(F.lit(1)) - dedup_order_items(order_items).agg(F.count(F.lit(1))).scalar()),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    every = F.count(F.lit(1))
+    contents = order_items.groupBy(*LINE_CONTENT).agg(every.alias("n"))
+    return reduce(DataFrame.unionByName, [
+        _metrics(customers, customers_rows=every),
+        _metrics(shop_orders, shop_orders_rows=every),
+        _metrics(reviews, reviews_rows=every, reviews_with_text=F.count("review_text")),
+        _metrics(contents, order_items_rows=F.sum("n"), duplicate_order_lines=F.sum(F.col("n") - 1)),
+        legacy_metrics(legacy),
+        catalog_metrics(products, catalog),
+    ])
 
 
 # Reference SQL (DuckDB dialect) for the tests. Name duplicates group by the stripped lower-case

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import parse_mixed_date
@@ -53,10 +53,15 @@ def drop_blank_rows(df: DataFrame) -> DataFrame:
     return df.dropna(how="all")
 
 
+def is_test_account(name: str, email: str, word: str = "test") -> Column:
+    """Whether the name or email contains ``word`` in any case; NULL is not a match."""
+    return contains_ignore_case(name, word) | contains_ignore_case(email, word)
+
+
 def drop_test_accounts(df: DataFrame, name: str = "customer_name", email: str = "email_addr",
                        word: str = "test") -> DataFrame:
     """Drop rows whose name or email contains ``word`` in any case; NULL is not a match."""
-    return df.where(~(contains_ignore_case(name, word) | contains_ignore_case(email, word)))
+    return df.where(~is_test_account(name, email, word))
 
 
 def normalize_identity(df: DataFrame, name: str = "name", email: str = "email") -> DataFrame:

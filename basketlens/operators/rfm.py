@@ -17,6 +17,23 @@ SEGMENTS = ((13, "Champions"), (10, "Loyal"), (7, "At Risk"))
 LOWEST_SEGMENT = "Lost"
 
 
+def order_revenues(lines: DataFrame) -> DataFrame:
+    """One row per order of cleaned lines: customer, date and net revenue. Lines lie together by order already."""
+    return lines.groupBy("order_id", "customer_id", "order_date").agg(F.sum("net_revenue").alias("revenue"))
+
+
+def totals(orders: DataFrame, *keys: str) -> DataFrame:
+    """Latest order date, number of orders and net revenue per key."""
+    return orders.groupBy(*keys).agg(F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("frequency"),
+                                     F.sum("revenue").cast(EXACT).alias("monetary"))
+
+
+def with_recency(per_customer: DataFrame) -> DataFrame:
+    """Add the days from each customer's latest order to the day after the latest of all."""
+    reference = F.date_add(per_customer.select(F.max("last_order_date")).scalar(), 1)
+    return per_customer.withColumn("recency", F.datediff(reference, F.col("last_order_date")).cast("int"))
+
+
 def rfm_metrics(lines: DataFrame) -> DataFrame:
     """Per customer: latest order date, distinct orders, net revenue and recency in days.
 
@@ -27,14 +44,7 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
     per-customer table is checkpointed: the reference date, the quintile
     cutoffs and the scores all read it instead of re-reading the lines.
     """
-    per_order = lines.groupBy("order_id", "customer_id", "order_date").agg(
-        F.sum("net_revenue").alias("revenue"))
-    per_customer = cut_lineage(per_order.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_order_date"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum("revenue").cast(EXACT).alias("monetary")))
-    reference = F.date_add(per_customer.select(F.max("last_order_date")).scalar(), 1)
-    return per_customer.withColumn("recency", F.datediff(reference, F.col("last_order_date")).cast("int"))
+    return with_recency(cut_lineage(totals(order_revenues(lines), "customer_id")))
 
 
 def rfm_quintile_scores(rfm: DataFrame) -> DataFrame:
@@ -67,9 +77,13 @@ def segment_label(score: F.Column) -> F.Column:
 
 def rfm_segments(lines: DataFrame) -> DataFrame:
     """Metrics, quintile scores, total score and segment label per purchasing customer."""
-    scored = rfm_quintile_scores(rfm_metrics(lines))
+    return label_segments(rfm_metrics(lines))
+
+
+def label_segments(metrics: DataFrame) -> DataFrame:
+    """Quintile scores, total score and segment label for RFM metrics."""
     total = (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
-    return (scored.withColumn("rfm_score", total)
+    return (rfm_quintile_scores(metrics).withColumn("rfm_score", total)
             .withColumn("segment", segment_label(F.col("rfm_score")))
             .select("customer_id", "last_order_date", "frequency", "monetary", "recency",
                     "r_score", "f_score", "m_score", "rfm_score", "segment"))
@@ -86,9 +100,14 @@ def segment_migration(lines: DataFrame, earlier: str = "2023-12-31", later: str
     Each segmentation only knows the orders up to its date, so the quintile
     cutoffs move too: a customer can change segment without ordering.
     """
+    days = F.array(*[F.lit(day).cast("date") for day in {earlier, later}])
+    known = order_revenues(lines).withColumn("cutoff", F.explode(F.filter(days, lambda day: F.col("order_date") <= day)))
+    # Both dates' totals come from one pass over the lines.
+    per_date = cut_lineage(totals(known, "cutoff", "customer_id"))
+
     def segments_at(day: str, name: str) -> DataFrame:
-        known = lines.where(F.col("order_date") <= F.lit(day).cast("date"))
-        return rfm_segments(known).select("customer_id", F.col("segment").alias(name))
+        metrics = with_recency(per_date.where(F.col("cutoff") == F.lit(day).cast("date")).drop("cutoff"))
+        return label_segments(metrics).select("customer_id", F.col("segment").alias(name))
 
     return (segments_at(earlier, "segment_before").join(segments_at(later, "segment_after"), "customer_id")
             .where(F.col("segment_before") != F.col("segment_after")))

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import inspect
-import uuid
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import (audit, behaviour, cleaning, forecast, insights, integration, inventory, legacy,
+from basketlens.operators import (audit, behaviour, cleaning, customers, forecast, insights, integration, inventory, legacy,
                                   recommend, rfm, sales, timeseries)
 from basketlens.plans import phases
 from basketlens.session import shared_work_dir
@@ -25,6 +25,8 @@ from basketlens.sources.stages import cut_lineage
 from basketlens.sources.tables import ShopTables
 from basketlens.streaming import feeds
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RECOMMEND_CUSTOMER = 100000
 
 
@@ -320,6 +322,19 @@ def review_words(spark, root):
     return behaviour.review_words(_t(spark, root).reviews)
 
 
+def customer_master(spark, root):
+    t = _t(spark, root)
+    return customers.customer_master(t.customers, t.legacy_customers)
+
+
+def repurchase_scores(spark, root, as_of: str = "2024-09-30"):
+    """Chance of another order in the quarter after ``as_of``; logs how well it foretold the orders since known."""
+    t = _t(spark, root)
+    scores = cut_lineage(customers.repurchase_scores(t.order_items, t.shop_orders, as_of))
+    log.info("quality of the repurchase scores: %s", customers.repurchase_quality(scores, t.shop_orders, as_of).first())
+    return scores
+
+
 # Recommendations ---------------------------------------------------------------------------------
 
 def purchase_matrix(spark, root):
@@ -339,6 +354,13 @@ def recommend_batch(spark, root):
     return recommend.recommend(matrix, recommend.product_similarity(matrix))
 
 
+def recommendation_backtest(spark, root):
+    """Hits of last quarter's recommendations per customer; logs the share of customers with one."""
+    found = cut_lineage(recommend.backtest(cut_lineage(_completed_lines(_t(spark, root)))))
+    log.info("customers who bought a recommended product: %s", recommend.hit_share(found))
+    return found
+
+
 # Inventory ---------------------------------------------------------------------------------------
 
 def demand_stats(spark, root):
@@ -413,30 +435,31 @@ def clean_phase(spark, root):
     return phases.clean_phase(_t(spark, root), job_dir(spark, "clean_phase", root))
 
 
+def _cleaned(spark, root) -> str:
+    """Folder of the cleaning phase's tables, written anew if the raw tables have changed since."""
+    t, out = _t(spark, root), job_dir(spark, "cleaned", root)
+    return phases.up_to_date(t, out, lambda: phases.clean_phase(t, out))
+
+
 def analyze_phase(spark, root):
     """Analysis restarted from the stage tables of the cleaning phase run on the same input."""
-    t = _t(spark, root)
-    stage = job_dir(spark, "clean_phase", root)
-    if not _has_stage(spark, stage, "clean_order_items") or not _has_stage(spark, stage, "clean_products"):
-        phases.clean_phase(t, stage).collect()
-    return phases.analyze_phase(t, stage, job_dir(spark, "analyze_phase", root))
+    return phases.analyze_phase(_t(spark, root), _cleaned(spark, root), job_dir(spark, "analyze_phase", root))
 
 
-def _has_stage(spark, folder: str, name: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+def export_csv_outputs(spark, root):
+    """Publish the results of both phases as CSV files; the phases only run if the raw tables have changed."""
+    t, stage, analysis = _t(spark, root), _cleaned(spark, root), job_dir(spark, "analysed", root)
+    phases.up_to_date(t, analysis, lambda: phases.analyze_phase(t, stage, analysis))
+    return phases.export_csv_outputs(t, stage, analysis, job_dir(spark, "export_csv_outputs", root))
 
 
 def run_sql_batch(spark, root):
-    out = f"{job_dir(spark, 'run_sql_batch', root)}/{uuid.uuid4().hex}"
-    return phases.run_sql_batch(_t(spark, root), out)
+    return phases.run_sql_batch(_t(spark, root), job_dir(spark, "run_sql_batch", root))
 
 
 def run_sql_file(spark, root, path: str):
-    """Run the statements of the script at ``path``; each run writes to a folder of its own."""
-    out = f"{job_dir(spark, 'run_sql_file', root)}/{uuid.uuid4().hex}"
-    return phases.run_sql_file(_t(spark, root), path, out)
+    """Run the statements of the script at ``path``."""
+    return phases.run_sql_file(_t(spark, root), path, job_dir(spark, "run_sql_file", root))
 
 
 def business_summary_document(spark, root):

@@ -8,20 +8,24 @@ run stopped between phases restarts without redoing earlier work.
 
 from __future__ import annotations
 
+import json
 import logging
 import re
-import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens import __version__
 from basketlens.operators import cleaning, forecast, insights, inventory, legacy, recommend, rfm, timeseries
 from basketlens.operators.integration import clean_products
 from basketlens.operators.sales import BUSINESS_QUERIES, business_sql
-from basketlens.sources.schemas import CORE_TABLES
-from basketlens.sources.stages import cut_lineage, fingerprint, manifest, read_stage, write_and_reload, write_stage
-from basketlens.sources.tables import ShopTables
+from basketlens.sources.schemas import CORE_TABLES, SCHEMAS
+from basketlens.sources.stages import (cut_lineage, files_fingerprint, fingerprint, manifest, read_csv, read_stage, recall,
+                                       remember, storage_path, write_and_reload, write_csv, write_stage,
+                                       written_or_reloaded)
+from basketlens.sources.tables import ShopTables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +34,29 @@ CLEAN_OUTPUTS = ("clean_customers", "clean_legacy_customers", "clean_products",
                  "weekly_active_customers")
 ANALYSIS_OUTPUTS = ("rfm_segments", "product_similarity", "trend_coefficients", "revenue_forecast",
                     "stockout_risk_all", "stockout_risk_top5")
+# Of the analysis, what is published as CSV besides all outputs of the cleaning phase.
+CSV_ANALYSIS = ("rfm_segments", "stockout_risk_all", "stockout_risk_top5", "revenue_forecast")
 
 
 def _count(spark: SparkSession, folder: str, name: str) -> int:
     return read_stage(spark, folder, name).count()
 
 
+def input_state(tables: ShopTables, names: tuple[str, ...] = tuple(SCHEMAS)) -> str:
+    """Changes with the files of the raw tables and with the version of this library."""
+    return f"{__version__}-{files_fingerprint(tables.spark, [table_path(tables.root, name) for name in names])}"
+
+
+def up_to_date(tables: ShopTables, out: str, phase: Callable[[], DataFrame]) -> str:
+    """The folder ``out`` with the tables of a phase, which runs only if the raw tables have changed since it last did."""
+    inputs = input_state(tables)
+    if recall(tables.spark, out, "phase").get("inputs") != inputs:
+        remember(tables.spark, out, "phase", {})
+        phase()
+        remember(tables.spark, out, "phase", {"inputs": inputs})
+    return out
+
+
 def clean_phase(tables: ShopTables, out: str) -> DataFrame:
     """Write the eight analysis-ready stage tables; each raw input is read once.
 
@@ -109,29 +130,40 @@ def register_views(tables: ShopTables, names: tuple[str, ...] = CORE_TABLES) ->
 
 def run_sql_batch(tables: ShopTables, out: str,
                   statements: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Run SQL statements in order, saving result k as ``query_0k``; a failure is reported and skipped.
+    """Run SQL statements in order, saving result k as ``answers/query_0k`` under ``out``; a failure is reported and skipped.
 
-    Plans are lazy, so errors surface at the write; each statement's write is
-    guarded on its own and nothing is written for a failing one. Give every run
-    an ``out`` folder of its own, so that no result of an earlier run stands in
-    for a failed statement. Returns one row per statement: query_number, ok and
-    row_count (NULL when not ok).
+    The folder ``answers`` starts anew with the text of the statements, so
+    results of an earlier run are gone and none can stand in for a failed
+    statement. Plans are lazy, so errors surface at the write; each
+    statement's write is guarded on its own. Returns one row per statement:
+    query_number, ok and row_count (NULL when not ok).
     """
     spark = tables.spark
     register_views(tables)
     statements = statements if statements is not None else [(n, business_sql(n)) for n in BUSINESS_QUERIES]
+    answers = f"{out.rstrip('/')}/answers"
+    listed = [(k, label, text) for k, (label, text) in enumerate(statements, start=1)]
+    (spark.createDataFrame(listed, "query_number int, label string, statement string").coalesce(1)
+     .write.mode("overwrite").json(answers))
     results = []
-    for number, (label, text) in enumerate(statements, start=1):
+    for number, label, text in listed:
         name = f"query_{number:02d}"
         try:
-            write_stage(spark.sql(text), out, name)
-            results.append((number, True, _count(spark, out, name)))
+            write_stage(spark.sql(text), answers, name)
+            results.append((number, True, _count(spark, answers, name)))
         except Exception as err:  # report and carry on with the next statement
             log.warning("statement %d (%s) failed: %s", number, label, err)
+            _drop_unfinished(spark, answers, name)
             results.append((number, False, None))
     return spark.createDataFrame(results, "query_number int, ok boolean, row_count bigint")
 
 
+def _drop_unfinished(spark: SparkSession, answers: str, name: str) -> None:
+    """Remove what a failed write of this run has left; ``answers`` was empty when the run began."""
+    where, storage = storage_path(spark, f"{answers}/{name}")
+    storage.delete(where, True)
+
+
 def split_statements(script: str) -> list[str]:
     """Statements of a SQL script: semicolons end them, except inside quotes and comments."""
     quoted = r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`"
@@ -220,12 +252,12 @@ def retail_batch_run(tables: ShopTables, out: str) -> DataFrame:
     table and shared by the analysis phase and the summary.
     """
     spark = tables.spark
-    stage, analysis, answers = f"{out}/stage", f"{out}/analysis", f"{out}/sql-{uuid.uuid4().hex}"
+    stage, analysis = f"{out}/stage", f"{out}/analysis"
     cleaned = clean_phase(tables, stage).collect()
     lines = write_and_reload(completed_lines_from_stage(spark, stage, tables.shop_orders),
                              f"{out}/scratch", "completed_lines")
     analysed = analyze_phase(tables, stage, analysis, lines).collect()
-    batch = run_sql_batch(tables, answers).collect()
+    batch = run_sql_batch(tables, out).collect()
     segments = read_stage(spark, analysis, "rfm_segments")
     write_business_summary(tables, lines, segments, out, all_lines=read_stage(spark, stage, "clean_order_items"),
                            risk=read_stage(spark, analysis, "stockout_risk_all"))
@@ -236,26 +268,45 @@ def retail_batch_run(tables: ShopTables, out: str) -> DataFrame:
 
 
 def stage_roundtrip(tables: ShopTables, out: str) -> DataFrame:
-    """Write two stage tables, reload them and confirm rows and types survived unchanged.
+    """Save two stage tables, reload them and confirm that rows and types are those written.
 
-    ``same`` compares schemas and order-free fingerprints of the written and
-    reloaded rows (one pass each, no shuffle).
+    A table that an earlier run wrote from the same input files is reloaded
+    instead of computed. ``same`` compares the schema and an order-free
+    fingerprint of the reloaded rows with what was noted at the write.
     """
     spark = tables.spark
-    lines = cleaning.clean_order_items(tables.order_items)
-    completed = lines.join(cleaning.completed_orders(tables.shop_orders)
-                           .select("order_id", "customer_id", "order_date"), "order_id")
-    staged = {
-        "clean_order_items": lines,
-        "product_similarity": recommend.product_similarity(recommend.purchase_matrix(completed)),
-    }
+    inputs = input_state(tables, ("shop_orders", "order_items"))
+
+    def similarity() -> DataFrame:
+        lines = completed_lines_from_stage(spark, out, tables.shop_orders)
+        return recommend.product_similarity(cut_lineage(recommend.purchase_matrix(lines)))
+
+    staged = {"clean_order_items": lambda: cleaning.clean_order_items(tables.order_items), "product_similarity": similarity}
     rows = []
-    for name, df in staged.items():
-        df = df.persist()
-        write_stage(df, out, name)
+    for name, build in staged.items():
+        note = written_or_reloaded(spark, out, name, inputs, build)
         back = read_stage(spark, out, name)
-        same_schema = [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in back.schema]
-        same_rows = fingerprint(df).collect() == fingerprint(back).collect()
-        rows.append((name, back.count(), bool(same_schema and same_rows)))
-        df.unpersist()
+        found = fingerprint(back).first()
+        types = [(f["name"], f["type"]) for f in json.loads(note["schema"])["fields"]]
+        same = types == [(f["name"], f["type"]) for f in json.loads(back.schema.json())["fields"]]
+        rows.append((name, found["rows"], same and [str(value) for value in found] == note["rows"]))
     return spark.createDataFrame(rows, "stage string, row_count bigint, same boolean")
+
+
+def export_csv_outputs(tables: ShopTables, stage: str, analysis: str, out: str) -> DataFrame:
+    """Publish the results of the cleaning and analysis phases as CSV, and read every file back to check it.
+
+    ``stage`` and ``analysis`` hold the tables that the two phases wrote. The
+    revenue by category and month has a column per month, as spreadsheet users expect.
+    One row per output: its name, the records read back, and whether they equal those written.
+    """
+    spark = tables.spark
+    rows = []
+    for name in CLEAN_OUTPUTS + CSV_ANALYSIS:
+        table = read_stage(spark, stage if name in CLEAN_OUTPUTS else analysis, name)
+        if name == "category_month_revenue":
+            table = timeseries.category_month_wide(table)
+        back = read_csv(spark, write_csv(table, f"{out.rstrip('/')}/{name}.csv"), table.schema)
+        written, found = fingerprint(table).first(), fingerprint(back).first()
+        rows.append((name, found["rows"], written == found))
+    return spark.createDataFrame(rows, "output string, row_count bigint, same boolean")

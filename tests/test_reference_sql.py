@@ -45,6 +45,7 @@ CASES = [
     (jobs.product_similarity, recommend.PRODUCT_SIMILARITY_SQL),
     (jobs.recommend_batch, recommend.RECOMMEND_BATCH_SQL),
     (jobs.recommend_products, recommend.RECOMMEND_PRODUCTS_SQL),
+    (jobs.recommendation_backtest, recommend.RECOMMENDATION_BACKTEST_SQL),
     (jobs.basket_pairs, behaviour.BASKET_PAIRS_SQL),
     (jobs.cohort_retention, behaviour.COHORT_RETENTION_SQL),
     (jobs.order_visit_attribution, behaviour.ORDER_VISIT_ATTRIBUTION_SQL),

@@ -1,6 +1,9 @@
 """Streams over split feeds with restarts, the batch phases, and the shape of the physical plans."""
 
+import datetime
 import os
+import shutil
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning, recommend, timeseries
 from basketlens.plans import jobs, phases
+from basketlens.sources import stages
 from basketlens.sources.schemas import ORDER_ITEMS, WEB_SESSIONS
 from basketlens.sources.tables import ShopTables
 from basketlens.streaming import feeds
@@ -83,7 +87,18 @@ def test_sql_batch_reports_failure_and_continues(spark, work_dir):
     rows = phases.run_sql_batch(t, work_dir, statements).orderBy("query_number").collect()
     assert [(r.query_number, r.ok) for r in rows] == [(1, True), (2, False), (3, True)]
     assert rows[1].row_count is None and rows[2].row_count == t.products.count()
-    assert not os.path.exists(os.path.join(work_dir, "query_02"))
+    assert not os.path.exists(os.path.join(work_dir, "answers", "query_02"))
+
+
+def test_sql_answers_replace_those_of_earlier_runs(spark, work_dir):
+    t = ShopTables(spark, data_root("sf0.001"))
+    for statements in (["SELECT 1 AS x", "SELECT 2 AS x", "SELECT 3 AS x"],
+                       ["SELECT 4 AS x", "SELECT raise_error(name) AS x FROM customers"]):
+        rows = phases.run_sql_batch(t, work_dir, [("made up", text) for text in statements]).collect()
+    assert [tuple(r) for r in rows] == [(1, True, 1), (2, False, None)]
+    answers = os.path.join(work_dir, "answers")
+    assert [name for name in sorted(os.listdir(answers)) if name.startswith("query_")] == ["query_01"]
+    assert spark.read.parquet(os.path.join(answers, "query_01")).first()["x"] == 4
 
 
 def test_script_is_split_at_semicolons_outside_quotes_and_comments(spark, work_dir):
@@ -109,8 +124,65 @@ def test_batch_run_manifest_and_rerun(spark):
 
 
 def test_stage_roundtrip_keeps_types(spark):
-    rows = jobs.stage_roundtrip(spark, data_root("sf0.001")).collect()
-    assert {r.stage for r in rows} == {"clean_order_items", "product_similarity"} and all(r.same for r in rows)
+    first, again = (jobs.stage_roundtrip(spark, data_root("sf0.001")).collect() for _ in range(2))
+    assert {r.stage for r in first} == {"clean_order_items", "product_similarity"} and all(r.same for r in first)
+    assert first == again
+
+
+def test_stages_are_reloaded_until_their_input_changes(spark, work_dir):
+    source, built = os.path.join(work_dir, "source"), []
+
+    def stage():
+        def build():
+            built.append(1)
+            return spark.read.parquet(source).withColumn("x", F.lit(None).cast("decimal(9,2)"))
+        return stages.written_or_reloaded(spark, work_dir, "made", stages.files_fingerprint(spark, [source]), build)
+
+    spark.range(5).write.parquet(source)
+    note = stage()
+    assert stage() == note and len(built) == 1
+    back = stages.read_stage(spark, work_dir, "made")
+    assert [str(value) for value in stages.fingerprint(back).first()] == note["rows"] and back.schema.json() == note["schema"]
+    spark.range(3).write.mode("append").parquet(source)
+    assert stage() != note and len(built) == 2 and stages.read_stage(spark, work_dir, "made").count() == 8
+    stages.remember(spark, work_dir, "made", {})  # as a run leaves it that stops while writing
+    stage()
+    assert len(built) == 3
+
+
+def test_analysis_notices_changed_raw_tables(spark, work_dir):
+    root = os.path.join(work_dir, "shop")
+    shutil.copytree(data_root("sf0.001"), root)
+    os.chmod(root, 0o755)
+    counts = [{r.output: r.row_count for r in jobs.analyze_phase(spark, root).collect()}]
+    lines = pq.read_table(f"{root}/order_items.parquet")
+    os.chmod(f"{root}/order_items.parquet", 0o644)
+    pq.write_table(lines.slice(0, 40), f"{root}/order_items.parquet")
+    counts.append({r.output: r.row_count for r in jobs.analyze_phase(spark, root).collect()})
+    assert counts[1]["rfm_segments"] < counts[0]["rfm_segments"]
+
+
+def test_csv_files_keep_every_value(spark, work_dir):
+    # Texts made up to be hard to store.
+    texts = ["", None, " padded ", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "é😀", '""', "null", "\t", "#x", ","]
+    rows = [(text, other, Decimal("1.10"), 0.1 + 0.2, datetime.date(2024, 2, 29), True) for text in texts for other in texts[:3]] * 2
+    df = spark.createDataFrame(rows, "a string, b string, c decimal(9,2), d double, e date, f boolean").repartition(3)
+    back = stages.read_csv(spark, stages.write_csv(df, os.path.join(work_dir, "hard.csv")), df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    assert stages.fingerprint(back).first() == stages.fingerprint(df).first()
+    marks = [stages.fingerprint(spark.createDataFrame([row], "a string, b string")).first()
+             for row in ((None, "x"), ("x", None), ("", "x"), (None, None))]
+    assert len(set(marks)) == 4
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_published_csv_files_hold_all_results(spark, scale):
+    root = data_root(scale)
+    rows = {r.output: r for r in jobs.export_csv_outputs(spark, root).collect()}
+    assert len(rows) == 12 and all(r.same for r in rows.values())
+    for name, job in (("clean_reviews_with_text", jobs.reviews_with_text), ("rfm_segments", jobs.rfm_segments),
+                      ("category_month_revenue", jobs.category_month_wide), ("stockout_risk_all", jobs.stockout_risk)):
+        assert rows[name].row_count == job(spark, root).count()
 
 
 def _plan(df) -> str:
