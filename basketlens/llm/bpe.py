@@ -29,6 +29,11 @@ from pyspark.sql import functions as F
 from basketlens.llm.words import pieces, split_words, texts_of
 
 NO_RANK = np.iinfo(np.int64).max
+# Most pieces of text are such letters, perhaps with such marks behind them. No step before the merges changes
+# them but for the case of A-Z, so they need no look one by one. (Marks that contractions or special tokens
+# begin with are left out.)
+PLAIN_LETTERS = "A-Za-zß-öø-ÿ"
+PLAIN_MARKS = r"!-&(-/:;=-@\[-`{-~"
 
 
 class Vocabulary(NamedTuple):
@@ -42,6 +47,7 @@ class Vocabulary(NamedTuple):
     last_bytes: np.ndarray
     special: dict[str, int]
     word_pattern: regex.Pattern
+    splits_plainly: bool
 
 
 def byte_symbols() -> list[str]:
@@ -64,11 +70,12 @@ def load_vocabulary(path: str) -> Vocabulary:
     keys = np.array([(ids[a] << 32) | ids[b] for a, b in merges], np.int64)
     order = np.argsort(keys)
     split = next(step for step in content["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split")
+    pattern = regex.compile(split["pattern"]["Regex"])
     return Vocabulary(
         pa.array([names.get(k, "") for k in range(max(names) + 1)], pa.large_string()), keys[order], order,
         np.array([ids[a + b] for a, b in merges], np.int64)[order],
         np.array([ids[s] for s in byte_symbols()], np.int64), np.array([ids[s + suffix] for s in byte_symbols()], np.int64),
-        special, regex.compile(split["pattern"]["Regex"]))
+        special, pattern, pattern.findall("azßöøÿ!%~") == ["azßöøÿ", "!%~"])
 
 
 def pair_ranks(symbols: np.ndarray, last: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -118,33 +125,43 @@ def normalise(piece: str) -> str:
     return piece.lower() if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
 
 
-def encode_distinct(distinct: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def encode_distinct(distinct: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of many pieces of text, one after another, and how many each piece has."""
     cut = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
+    plain = pc.match_substring_regex(distinct, f"^[{PLAIN_LETTERS}]+[{PLAIN_MARKS}]*$").to_numpy(zero_copy_only=False)
+    plain &= vocabulary.splits_plainly
+    rest = np.flatnonzero(~plain)
     words, owners = [], []
-    for number, piece in enumerate(distinct):
+    for number, piece in zip(rest.tolist(), distinct.take(pa.array(rest)).to_pylist()):
         parts = cut.split(piece) if cut and "<" in piece else (piece,)
         for part in parts:
             found = [part] if part in vocabulary.special else vocabulary.word_pattern.findall(normalise(part))
             words += found
             owners += [number] * len(found)
-    encoded = pa.array(words, pa.large_string()).dictionary_encode()
-    unique = encoded.dictionary.to_pylist()
-    data = [word.encode() for word in unique]
-    sizes = np.fromiter(map(len, data), np.int64, len(data))
-    raw = np.frombuffer(b"".join(data), np.uint8)
+    known = pc.ascii_lower(distinct.filter(pa.array(plain)))
+    marks = pc.replace_substring_regex(known, f"^[{PLAIN_LETTERS}]+", "")
+    marked = pc.greater(pc.binary_length(marks), 0)
+    owner = np.concatenate([np.flatnonzero(plain), np.flatnonzero(plain)[marked.to_numpy(zero_copy_only=False)],
+                            np.array(owners, np.int64)])
+    order = np.argsort(owner, kind="stable")
+    all_words = pa.concat_arrays([pc.replace_substring_regex(known, f"[{PLAIN_MARKS}]+$", ""), marks.filter(marked),
+                                  pa.array(words, distinct.type)])
+    encoded = all_words.take(pa.array(order)).dictionary_encode()
+    unique = encoded.dictionary.cast(pa.large_binary())
+    sizes = pc.binary_length(unique).to_numpy()
+    raw = np.frombuffer(b"".join(unique.to_pylist()), np.uint8)
     starts = np.cumsum(sizes) - sizes
     symbols = vocabulary.inner_bytes[raw]
     symbols[starts + sizes - 1] = vocabulary.last_bytes[raw[starts + sizes - 1]]
     ids, counts = merge_words(symbols, starts, vocabulary)
     for word, number in vocabulary.special.items():
-        if word in unique:
-            k = unique.index(word)
+        k = unique.index(word.encode()).as_py()
+        if k >= 0:
             at = int(counts[:k].sum())
             ids = np.concatenate([ids[:at], [number], ids[at + counts[k]:]])
             counts[k] = 1
     ids, sizes = gather(ids, np.cumsum(counts) - counts, counts, encoded.indices.to_numpy())
-    return ids, np.bincount(np.array(owners, np.int64), sizes, len(distinct)).astype(np.int64)
+    return ids, np.bincount(owner[order], sizes, len(distinct)).astype(np.int64)
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +178,7 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, n
     words = split_words(texts, lower=False)
     if not len(words.codes):
         return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-    ids, counts = encode_distinct(words.vocabulary.to_pylist(), vocabulary)
+    ids, counts = encode_distinct(words.vocabulary, vocabulary)
     ids, sizes = gather(ids.astype(np.uint32), np.cumsum(counts) - counts, counts, words.codes)
     return ids, np.append(0, np.cumsum(sizes))[words.offsets]
 
