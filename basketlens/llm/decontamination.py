@@ -23,6 +23,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.columns import unused_name
+
 WINDOW = 8
 # Places up to REACH words away from a shared window count too, where RUN words in a row agree (by chance, single words often do).
 REACH = 4
@@ -209,5 +211,6 @@ def judge(pairs: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; columns are unchanged."""
-    found = contaminated(docs, items, id_column, text_column).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col(f"`{id_column}`").eqNullSafe(F.col("_found")), "left_anti")
+    leak = unused_name(docs, "leak")
+    found = contaminated(docs, items, id_column, text_column).select(F.col("doc_id").alias(leak)).distinct()
+    return docs.join(found, F.col(f"`{id_column}`").eqNullSafe(F.col(leak)), "left_anti")

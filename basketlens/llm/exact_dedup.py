@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.llm.columns import unused_name
 from basketlens.sources.stages import cut_lineage
 
 COUNTERS = 1000
@@ -85,18 +86,20 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Rows that repeat both id and text are reduced to one as well.
     """
     marks = cut_lineage(document_copies(docs, id_column, text_column).where(F.col("group_size") > 1))
-    names = {"id": "_id", "digest": "_digest"}
+    names = {"id": unused_name(docs, "copy_id"), "digest": unused_name(docs, "copy_digest")}
+    row = unused_name(docs, "row")
 
     def same() -> Column:
-        return F.col(f"`{id_column}`").eqNullSafe(F.col("_id")) & (text_digest(F.col(f"`{text_column}`")) == F.col("_digest"))
+        return (F.col(f"`{id_column}`").eqNullSafe(F.col(names["id"]))
+                & (text_digest(F.col(f"`{text_column}`")) == F.col(names["digest"])))
 
     losers = marks.where(~F.col("kept")).select("id", "digest").distinct().withColumnsRenamed(names)
     stay = docs.join(losers, same(), "left_anti")
-    repeated = (marks.where("kept").groupBy("id", "digest").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-                .drop("_rows").withColumnsRenamed(names))
+    repeated = (marks.where("kept").groupBy("id", "digest").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+                .drop("rows").withColumnsRenamed(names))
     if repeated.isEmpty():
         return stay
     first = (stay.join(repeated, same(), "left_semi")
-             .select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-             .groupBy(F.col(f"_row.`{id_column}`"), text_digest(F.col(f"_row.`{text_column}`"))).agg(F.first("_row").alias("_row")))
-    return stay.join(repeated, same(), "left_anti").unionByName(first.select("_row.*"))
+             .select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row))
+             .groupBy(F.col(f"{row}.`{id_column}`"), text_digest(F.col(f"{row}.`{text_column}`"))).agg(F.first(row).alias(row)))
+    return stay.join(repeated, same(), "left_anti").unionByName(first.select(f"{row}.*"))

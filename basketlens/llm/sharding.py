@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.llm.columns import unused_name
+
 # Jumps followed for one key. A key makes about ln(shards) jumps; more than 64 are as good as impossible,
 # and a key that made them would still move only into new shards.
 MOST_JUMPS = 64
@@ -50,17 +52,18 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     own in any order. The three names replace columns of the same name.
     """
     blocks = max(1, math.ceil(rows.count() / shards / BLOCK_ROWS))
+    block, before, rank = (unused_name(rows, name) for name in ("block", "before", "rank"))
 
     def place(column: Column) -> dict[str, Column]:
-        return {"shard": jump_shard(column, shards), "_block": F.pmod(F.xxhash64(column, F.lit("block")), F.lit(blocks))}
+        return {"shard": jump_shard(column, shards), block: F.pmod(F.xxhash64(column, F.lit("block")), F.lit(blocks))}
 
     sizes = rows.select(F.col(f"`{key}`").alias("key")).select(*[c.alias(n) for n, c in place(F.col("key")).items()])
-    order = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.groupBy("shard", "_block").agg(F.count(F.lit(1)).alias("n"))
-               .select("shard", "_block", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("_before")))
-    inside = Window.partitionBy("shard", "_block").orderBy(F.col(f"`{key}`"))
+    order = Window.partitionBy("shard").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.groupBy("shard", block).agg(F.count(F.lit(1)).alias("n"))
+               .select("shard", block, F.coalesce(F.sum("n").over(order), F.lit(0)).alias(before)))
+    inside = Window.partitionBy("shard", block).orderBy(F.col(f"`{key}`"))
     return (rows.withColumns({**place(F.col(f"`{key}`")), "grown_shard": jump_shard(F.col(f"`{key}`"), shards + 1)})
-            .withColumn("_rank", F.row_number().over(inside))
-            .join(offsets, ["shard", "_block"])
-            .withColumn("slot", F.col("_before") + F.col("_rank") - F.lit(1))
-            .drop("_block", "_before", "_rank"))
+            .withColumn(rank, F.row_number().over(inside))
+            .join(offsets, ["shard", block])
+            .withColumn("slot", F.col(before) + F.col(rank) - F.lit(1))
+            .drop(block, before, rank))

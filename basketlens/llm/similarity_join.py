@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.columns import unused_name
 from basketlens.llm.components import smallest_reachable
 from basketlens.llm.words import hash_words, mix, pieces, split_words, texts_of
 from basketlens.sources.stages import cut_lineage
@@ -270,6 +271,8 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Columns are unchanged. Rows that repeat an id go only if all of them are copies of another document.
     """
+    copy = unused_name(docs, "copy")
     copies = (similar_documents(docs, id_column=id_column, text_column=text_column).where(F.col("id").isNotNull())
-              .groupBy(F.col("id").alias("_copy")).agg(F.min(F.col("component") != F.col("id")).alias("_all")).where("_all"))
-    return docs.join(copies.select("_copy"), F.col(f"`{id_column}`") == F.col("_copy"), "left_anti")
+              .groupBy("id").agg(F.min(F.col("component") != F.col("id")).alias("all")).where(F.col("all"))
+              .select(F.col("id").alias(copy)))
+    return docs.join(copies, F.col(f"`{id_column}`") == F.col(copy), "left_anti")
