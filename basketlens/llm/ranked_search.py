@@ -36,7 +36,7 @@ from basketlens.llm.words import Words, pieces, split_words, texts_of
 from basketlens.sources.stages import write_and_reload
 
 # Text bytes indexed together. A block is built and searched within one task.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Terms lie 2^ROW_SPACING rows apart, so that ranges of so many documents have squares for each term alone.
 ROW_SPACING = 6
 # Ranges opened at once. It changes only the speed.
@@ -56,6 +56,7 @@ class Quadtree(NamedTuple):
 
     ``quarters`` has a bit for each child, none where a single impact is left;
     then ``cell`` tells its place in the square. ``first`` is the first child.
+    Where ``quarters`` has a bit, ``cell`` means nothing and isn't stored.
     """
 
     levels: int
@@ -95,7 +96,7 @@ def build_tree(rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> tu
         sizes = np.diff(np.append(first, len(codes)))
         peaks.append(np.maximum.reduceat(impacts, first))
         alone = sizes == 1
-        cells.append(np.where(alone, codes[first] & np.uint64((1 << (2 * level)) - 1), np.uint64(0)))
+        cells.append(codes[first[alone]] & np.uint64((1 << (2 * level)) - 1))
         divided = np.repeat(~alone, sizes)
         codes, impacts = codes[divided], impacts[divided]
         exists = np.zeros(len(first), np.uint8)
@@ -114,8 +115,10 @@ def load_tree(levels: int, quarters: bytes, peaks: bytes, cell: bytes) -> Quadtr
     """A stored quadtree, ready to be searched."""
     exists = np.append(np.frombuffer(quarters, np.uint8), np.uint8(0))
     children = CHILD_RANK[exists, 3] + (exists >> 3)
-    return Quadtree(levels, exists, np.append(np.frombuffer(peaks, np.int32), 0).astype(np.int64),
-                    np.append(np.frombuffer(cell, np.uint64), np.uint64(0)).astype(np.int64), np.cumsum(children) - children + 1)
+    cells = np.zeros(len(exists), np.int64)
+    cells[:-1][exists[:-1] == 0] = np.frombuffer(cell, np.int64)
+    return Quadtree(levels, exists, np.append(np.frombuffer(peaks, np.int32), 0).astype(np.int64), cells,
+                    np.cumsum(children, dtype=np.int64) - children + 1)
 
 
 def best_documents(tree: Quadtree, rows: np.ndarray, weights: np.ndarray, count: int, least: int) -> tuple[np.ndarray, np.ndarray]:
