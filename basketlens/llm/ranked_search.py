@@ -44,6 +44,8 @@ RANGES_AT_ONCE = 64
 # Queries searched in one pass over the index; they are sent to all tasks.
 QUERIES_AT_ONCE = 10_000
 
+TREE = ("nodes", "levels", "quarters", "peaks", "cell")
+
 # What each byte of a text becomes: letters and digits stay, A-Z are lower-cased, the rest separates terms.
 TERM_BYTES = np.array([b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 TERM_BYTES[0x41:0x5B] += 0x20
@@ -111,13 +113,23 @@ def build_tree(rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> tu
     return levels, np.concatenate(quarters), np.concatenate(peaks), np.concatenate(cells)
 
 
-def load_tree(levels: int, quarters: bytes, peaks: bytes, cell: bytes) -> Quadtree:
+def shrink(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, a third of its size in memory and on the way between processes."""
+    return pa.compress(np.ascontiguousarray(values), codec="zstd", asbytes=True)
+
+
+def expand(stored: bytes, count: int, kind: type) -> np.ndarray:
+    """The ``count`` values of a stored array."""
+    return np.frombuffer(pa.decompress(stored, count * np.dtype(kind).itemsize, codec="zstd"), kind)
+
+
+def load_tree(nodes: int, levels: int, quarters: bytes, peaks: bytes, cell: bytes) -> Quadtree:
     """A stored quadtree, ready to be searched."""
-    exists = np.append(np.frombuffer(quarters, np.uint8), np.uint8(0))
+    exists = np.append(expand(quarters, nodes, np.uint8), np.uint8(0))
     children = CHILD_RANK[exists, 3] + (exists >> 3)
-    cells = np.zeros(len(exists), np.int64)
-    cells[:-1][exists[:-1] == 0] = np.frombuffer(cell, np.int64)
-    return Quadtree(levels, exists, np.append(np.frombuffer(peaks, np.int32), 0).astype(np.int64), cells,
+    cells, alone = np.zeros(len(exists), np.int64), np.flatnonzero(exists[:-1] == 0)
+    cells[alone] = expand(cell, len(alone), np.int64)
+    return Quadtree(levels, exists, np.append(expand(peaks, nodes, np.int32), 0).astype(np.int64), cells,
                     np.cumsum(children, dtype=np.int64) - children + 1)
 
 
@@ -205,13 +217,13 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), piece.column("id")),
                  pa.ListArray.from_arrays(pa.array([0, kinds], pa.int32()), names),
-                 pa.array([held[order].astype(np.int32).tobytes()]), pa.array([levels], pa.int32()),
-                 *[pa.array([part.tobytes()]) for part in tree], pa.array([documents])],
-                ["ids", "terms", "held", "levels", "quarters", "peaks", "cell", "documents"])
+                 pa.array([held[order].astype(np.int32).tobytes()]), pa.array([len(tree[0])]), pa.array([levels], pa.int32()),
+                 *[pa.array([shrink(part)]) for part in tree], pa.array([documents])],
+                ["ids", "terms", "held", "nodes", "levels", "quarters", "peaks", "cell", "documents"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     blocks = rows.mapInArrow(run, f"ids array<{rows.schema['id'].dataType.simpleString()}>, terms array<string>, held binary, "
-                                  "levels int, quarters binary, peaks binary, cell binary, documents bigint")
+                                  "nodes bigint, levels int, quarters binary, peaks binary, cell binary, documents bigint")
     return write_and_reload(blocks, new_folder(docs.sparkSession, "search"), "index")
 
 
@@ -274,7 +286,7 @@ def _search_lot(index: DataFrame, lot: list, query_type: str, id_type: str, coun
         least = np.ones(len(asked), np.int64)  # what a document must reach, given those that this task has seen
         for batch in batches:
             for k in range(batch.num_rows):
-                tree = load_tree(*[batch.column(name)[k].as_py() for name in ("levels", "quarters", "peaks", "cell")])
+                tree = load_tree(*[batch.column(name)[k].as_py() for name in TREE])
                 rows = pc.fill_null(pc.index_in(values, value_set=batch.column("terms")[k].values), -1).to_numpy().astype(np.int64)
                 query, column, score = [], [], []
                 for number, (codes, weights) in enumerate(asked):
@@ -291,7 +303,7 @@ def _search_lot(index: DataFrame, lot: list, query_type: str, id_type: str, coun
                         [pa.array(np.concatenate(query)), batch.column("ids")[k].values.take(pa.array(np.concatenate(column))),
                          pa.array(np.concatenate(score))], ["query", "id", "score"])
 
-    found = (index.select("ids", "terms", "levels", "quarters", "peaks", "cell")
+    found = (index.select("ids", "terms", *TREE)
              .mapInArrow(run, f"query bigint, id {id_type}, score bigint"))
     order = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("id").asc_nulls_last())
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
