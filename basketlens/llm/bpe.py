@@ -202,20 +202,26 @@ def packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         None, pa.py_buffer((offsets * 4).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))])
 
 
-def encode(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every text: ``id, ids``, the ids packed as little-endian unsigned 32-bit integers.
 
     Null and empty texts, and those of white space alone, have no ids.
+    Repeated rows are encoded each, other columns are left out. With
+    ``decoded`` the text that the ids decode to comes along, as ``decode`` adds it.
     """
     load = vocabulary_reader(docs, path)
+    names = ["id", "ids", "decoded"] if decoded else ["id", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), packed(*encode_texts(texts_of(piece, "text"), load())).cast(pa.binary())], ["id", "ids"])
+            ids, offsets = encode_texts(texts_of(piece, "text"), load())
+            columns = [piece.column("id"), packed(ids, offsets).cast(pa.binary())]
+            if decoded:
+                columns.append(decode_ids(ids, offsets, load()).cast(pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
