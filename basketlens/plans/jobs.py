@@ -15,9 +15,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import (audit, behaviour, cleaning, customers, forecast, insights, integration, inventory, legacy,
-                                  recommend, rfm, sales, timeseries)
-from basketlens.plans import phases
+from basketlens.operators import (audit, behaviour, cleaning, customers, demand, forecast, insights, integration, inventory,
+                                  legacy, recommend, references, rfm, sales, sales_cube as cube, timeseries)
+from basketlens.plans import erasure, phases, sales_months
 from basketlens.session import shared_work_dir
 from basketlens.sources import tables as sources
 from basketlens.sources.schemas import ORDER_ITEMS, WEB_SESSIONS
@@ -107,6 +107,11 @@ def cleaning_audit(spark, root):
                                 t.legacy_customers, t.supplier_catalog)
 
 
+def broken_references(spark, root):
+    t = _t(spark, root)
+    return references.broken_references({name: t.read(name) for name in sources.CORE_TABLES})
+
+
 # Legacy export ------------------------------------------------------------------------------
 
 def parse_mixed_dates(spark, root):
@@ -220,6 +225,11 @@ def country_category_margin(spark, root):
     return sales.country_category_margin(t.order_items, t.shop_orders, t.customers, t.products)
 
 
+def sales_cube(spark, root):
+    t = _t(spark, root)
+    return cube.sales_cube(_completed_lines(t), t.customers, t.products)
+
+
 # Time series and forecast --------------------------------------------------------------------
 
 def _category_month(t: ShopTables) -> DataFrame:
@@ -327,6 +337,16 @@ def customer_master(spark, root):
     return customers.customer_master(t.customers, t.legacy_customers)
 
 
+def customer_profile(spark, root):
+    t = _t(spark, root)
+    return customers.customer_profile(t.customers, t.shop_orders, t.order_items, t.products, t.reviews, t.web_sessions)
+
+
+def possible_customer_matches(spark, root):
+    t = _t(spark, root)
+    return customers.possible_customer_matches(t.legacy_customers, t.customers)
+
+
 def repurchase_scores(spark, root, as_of: str = "2024-09-30"):
     """Chance of another order in the quarter after ``as_of``; logs how well it foretold the orders since known."""
     t = _t(spark, root)
@@ -371,6 +391,15 @@ def reorder_points(spark, root):
     return inventory.reorder_points(demand_stats(spark, root))
 
 
+def product_demand_forecast(spark, root, as_of: str = "2024-09-30"):
+    """Units per product in the three months after ``as_of``; logs how near they came to the sales since known."""
+    t = _t(spark, root)
+    found = cut_lineage(demand.demand_forecast(t.order_items, t.shop_orders, as_of))
+    log.info("quality of the demand forecast: %s",
+             demand.forecast_quality(found, t.order_items, t.shop_orders, as_of).first())
+    return found
+
+
 def stockout_risk(spark, root):
     return inventory.stockout_risk(demand_stats(spark, root), _t(spark, root).supplier_catalog)
 
@@ -453,6 +482,23 @@ def export_csv_outputs(spark, root):
     return phases.export_csv_outputs(t, stage, analysis, job_dir(spark, "export_csv_outputs", root))
 
 
+def erase_customers(spark, root, requests: DataFrame):
+    """Save copies of the tables that hold customers' data, without those whose ``customer_id`` is in ``requests``."""
+    return erasure.erase_customers(_t(spark, root), requests, job_dir(spark, "erase_customers", root))
+
+
+def restate_sales_months(spark, root, deliveries: list[DataFrame]):
+    """Store the sales of the first delivery of orders by month, then add the later ones to the months they belong to."""
+    t, out = _t(spark, root), job_dir(spark, "restate_sales_months", root)
+    first, *later = [integration.sales_fact(t.order_items.join(orders.select("order_id"), "order_id", "left_semi"), orders,
+                                            t.products) for orders in deliveries]
+    sales_months.create_months(first, out)
+    restated = spark.createDataFrame([], "month date")
+    for rows in later:
+        restated = restated.union(cut_lineage(sales_months.restate_months(rows, out)))
+    return sales_months.monthly_sales(spark, out, restated.distinct())
+
+
 def run_sql_batch(spark, root):
     return phases.run_sql_batch(_t(spark, root), job_dir(spark, "run_sql_batch", root))
 

@@ -1,11 +1,12 @@
-"""The customer master against a join by hand, and the repurchase scores against what followed."""
+"""The customer master and possible matches against joins by hand, and the repurchase scores against what followed."""
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import customers, rfm, timeseries
+from basketlens.operators import customers, legacy, rfm, timeseries
 from basketlens.plans import jobs
 from basketlens.sources.tables import ShopTables
 from tests.support import data_root
@@ -69,3 +70,42 @@ def test_later_orders_change_no_repurchase_score(spark):
     assert known.keys() == blind.keys() and all(abs(known[c] - blind[c]) < 1e-6 for c in known)
     nothing = customers.repurchase_scores(t.order_items, past, "2021-01-01")
     assert nothing.count() == 0 and customers.repurchase_quality(nothing, past, AS_OF).first().auc is None
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def matches_by_hand(spark, legacy_table, customer_table):
+    shop = legacy.normalize_identity(customer_table).collect()
+    known = {r.email_clean for r in shop if r.email_clean}
+    people = {(r.name_clean, r.email_clean, r.signup_date) for r in legacy.prepare_legacy(legacy_table).collect()
+              if r.email_clean not in known and None not in (r.name_clean, r.signup_date)}
+    return sorted((repr((*p, r.customer_id, r.name, edits(p[0], r.name_clean))) for p in people for r in shop
+                   if r.name_clean is not None and r.signup_date == p[2] and edits(p[0], r.name_clean) <= 2))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_possible_matches_equal_a_comparison_of_all_pairs(spark, scale):
+    t = ShopTables(spark, data_root(scale))
+    found = jobs.possible_customer_matches(spark, t.root).collect()
+    assert sorted(repr(tuple(r)) for r in found) == matches_by_hand(spark, t.legacy_customers, t.customers)
+
+
+def test_possible_matches_of_short_and_similar_names(spark):
+    draw, day = random.Random(5), datetime.date(2024, 1, 2)
+    names = ["".join(draw.choice("abé\U0001f600 ") for _ in range(draw.randrange(9))) for _ in range(120)]
+    shop = spark.createDataFrame([(i, name, "s@y.z" if i == 3 else None, day) for i, name in enumerate(names[:60])],
+                                 "customer_id bigint, name string, email string, signup_date date")
+    people = spark.createDataFrame([(name, "S@Y.Z " if i == 7 else None, "2024-01-02", None, None)
+                                    for i, name in enumerate([*names[60:], None, "ab"])],
+                                   "customer_name string, email_addr string, signup_dt string, home_city string, marketing_segment string")
+    expected = matches_by_hand(spark, people, shop)
+    found = customers.possible_customer_matches(people, shop).collect()
+    assert expected and sorted(repr(tuple(r)) for r in found) == expected
+    assert customers.possible_customer_matches(people.where("false"), shop).count() == 0

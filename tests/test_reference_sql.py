@@ -2,8 +2,8 @@
 
 import pytest
 
-from basketlens.operators import (audit, behaviour, cleaning, forecast, insights, integration, inventory, legacy, recommend,
-                                  rfm, sales, timeseries)
+from basketlens.operators import (audit, behaviour, cleaning, customers, forecast, insights, integration, inventory, legacy,
+                                  recommend, references, rfm, sales, sales_cube, timeseries)
 from basketlens.plans import jobs
 from basketlens.sources import tables
 from basketlens.streaming import feeds
@@ -46,6 +46,9 @@ CASES = [
     (jobs.recommend_batch, recommend.RECOMMEND_BATCH_SQL),
     (jobs.recommend_products, recommend.RECOMMEND_PRODUCTS_SQL),
     (jobs.recommendation_backtest, recommend.RECOMMENDATION_BACKTEST_SQL),
+    (jobs.customer_profile, customers.CUSTOMER_PROFILE_SQL),
+    (jobs.broken_references, references.BROKEN_REFERENCES_SQL),
+    (jobs.sales_cube, sales_cube.SALES_CUBE_SQL),
     (jobs.basket_pairs, behaviour.BASKET_PAIRS_SQL),
     (jobs.cohort_retention, behaviour.COHORT_RETENTION_SQL),
     (jobs.order_visit_attribution, behaviour.ORDER_VISIT_ATTRIBUTION_SQL),
