@@ -96,11 +96,12 @@ def analyze_phase(tables: ShopTables, stage: str, out: str, lines: DataFrame | N
     """RFM segments, similarity, trend, forecast and stockout risk, restarted from the clean stage tables.
 
     Reads ``clean_order_items`` and ``clean_products`` from ``stage`` (never the
-    raw lines) plus ``shop_orders``. ``lines`` may pass completed lines that
-    the caller has already written once.
+    raw lines) plus ``shop_orders``, and writes the lines of completed orders once
+    for all results. ``lines`` may pass them if the caller has already done so.
     """
     spark = tables.spark
-    lines = completed_lines_from_stage(spark, stage, tables.shop_orders) if lines is None else lines
+    if lines is None:
+        lines = write_and_reload(completed_lines_from_stage(spark, stage, tables.shop_orders), out, "completed_lines")
     catalog_view = read_stage(spark, stage, "clean_products")
     products = catalog_view.where(F.col("merge_side") != "right_only").select("product_id", "name", "category")
     stock = catalog_view.where(F.col("merge_side") != "left_only").select(
@@ -114,7 +115,7 @@ def analyze_phase(tables: ShopTables, stage: str, out: str, lines: DataFrame | N
 
     put("rfm_segments", rfm.rfm_segments(lines))
     put("product_similarity", recommend.product_similarity(recommend.purchase_matrix(lines)))
-    monthly = timeseries.monthly_revenue_from_lines(lines, products)
+    monthly = cut_lineage(timeseries.monthly_revenue_from_lines(lines, products))
     put("trend_coefficients", forecast.fit_trend(monthly))
     put("revenue_forecast", forecast.revenue_forecast(monthly))
     risk = put("stockout_risk_all", inventory.stockout_risk(inventory.demand_stats(lines), stock))

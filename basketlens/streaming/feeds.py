@@ -13,6 +13,8 @@ RocksDB on the executors' disks (``STATE_STORE_CONF``) and not in memory.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,6 +56,22 @@ def _replace_table(target: str):
     return write
 
 
+@contextmanager
+def _state_store_settings(spark: SparkSession):
+    """Streams started inside keep their state as ``STATE_STORE_CONF`` says; the session's own settings come back after."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE_CONF}
+    for key, value in STATE_STORE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_complete(result: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Run an aggregating stream in complete mode, replacing ``target`` with the result of each batch.
 
@@ -61,11 +79,10 @@ def run_complete(result: DataFrame, target: str, checkpoint: str, available_now:
     (a scheduled incremental run); otherwise it keeps running and the caller
     owns the returned query handle.
     """
-    for key, value in STATE_STORE_CONF.items():
-        result.sparkSession.conf.set(key, value)
     writer = (result.writeStream.outputMode("complete").foreachBatch(_replace_table(target))
               .option("checkpointLocation", checkpoint))
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    with _state_store_settings(result.sparkSession):
+        query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
     return query

@@ -40,10 +40,13 @@ def test_weekly_stream_equals_batch_over_batches_and_restart(spark, work_dir):
     os.makedirs(landing)
     pieces = _split(f"{root}/web_sessions.parquet", 6)
     target, checkpoint = os.path.join(work_dir, "weekly"), os.path.join(work_dir, "ck")
+    settings = {key: spark.conf.get(key, None) for key in feeds.STATE_STORE_CONF}
     for start, batch in ((0, pieces[:2]), (2, pieces[2:])):  # the job stops after two files, then restarts
         _land(batch, landing, "web_sessions", start)
         feed = feeds.read_feed(spark, landing, WEB_SESSIONS, "web_sessions-*.parquet", bytes_per_batch=1)
         feeds.run_complete(feeds.weekly_active_customers_stream(feed), target, checkpoint)
+    assert {key: spark.conf.get(key, None) for key in feeds.STATE_STORE_CONF} == settings
+    assert any(name.endswith(".zip") for _, _, names in os.walk(os.path.join(checkpoint, "state")) for name in names)  # RocksDB
     streamed = spark.read.parquet(target)
     batch = timeseries.weekly_active_customers(spark.read.parquet(f"{root}/web_sessions.parquet"))
     expected = batch.where(F.col("active_customers") > 0)
