@@ -1,208 +1,204 @@
 """Adaptive context-mixing range coder for token ids.
 
-Ids are cut into blocks of ``BLOCK``. Each block starts from the same state
-and has its own checksum, so blocks can be coded side by side: numpy advances
-one id in every block at a time.
-
-Three predictions are mixed for each id. The last two ids (order 2) and the
-last id (order 1) each name the id that followed them most lately, and how
-often they were right lately decides how much of the range they get. The rest
-of the range belongs to order 0: adaptive counts of id classes. A class holds
-ids of similar size, and the id's place in its class is coded evenly.
+``encode_block`` codes a stretch of ids into one block that stands alone: it
+starts from an empty model, lists the distinct ids it holds and carries a
+checksum. The stretch is laid out as lanes of equal length that are coded
+side by side, so numpy advances one id in every lane at a time. All lanes of a
+block share one model, which therefore learns from thousands of ids per step.
+
+For each id the model mixes three predictions. The last two ids (order 2) and
+the last id (order 1) each name the id that mostly followed them so far. How
+often they were right lately makes a context more or less sure, and the record
+of contexts that were as sure decides which part of the range a name gets. The
+rest belongs to order 0, the counts of all ids so far.
 """
 
 from __future__ import annotations
 
+import math
+import struct
 import zlib
-from typing import NamedTuple
 
 import numpy as np
 
-BLOCK = 2048
-LARGEST_ID = (1 << 18) - 1
-CLASSES = 68
-SLOTS = 1024  # entries of each context table of a block
-WORD, STATE = np.uint64(16), np.uint64((1 << 48) - 1)
-TOP, BOTTOM = np.uint64(1 << 32), np.uint64(1 << 24)
-REFRESH = 16  # ids between updates of the class shares
-
-
-def id_classes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of every id; first id and number of free bits of every class (four classes per power of two)."""
-    ids = np.arange(LARGEST_ID + 1)
-    bits = np.maximum(np.frexp(ids)[1] - 3, 0)
-    group = np.where(ids < 4, ids, 4 * bits + (ids >> bits))
-    first = np.searchsorted(group, np.arange(CLASSES))
-    return group.astype(np.int32), first.astype(np.int32), bits[first].astype(np.int32)
-
-
-CLASS_OF, FIRST_OF, BITS_OF = id_classes()
-
-
-class Blocks(NamedTuple):
-    """Coded blocks: 16-bit words after each other, words and CRC-32 (of the ids) per block, and the number of ids."""
-
-    words: np.ndarray
-    sizes: np.ndarray
-    checksums: np.ndarray
-    count: int
+BLOCK = 1 << 21
+LANES = 4096
+HEADER = struct.Struct("<IIIII")  # ids, their CRC-32, lanes, distinct ids, bytes of the compressed tables
+PAIR_BITS = 18  # the order-2 table has 2 ** PAIR_BITS places
+# How a context's confidence in the id it names (0 to 7) changes, by 2 * confidence + whether it was right.
+CHANGES = np.array([0, 1, -1, 1, -1, 1, -1, 1, -1, 1, -1, 1, -1, 1, -1, 0], np.int64)
+CONTEXTS = 128  # two confidences and whether both contexts name the same id
+MIX_BITS = np.uint64(16)
+LEAST_REST = 1024  # share of order 0, in 65536ths, that no context can take
+RENEW = 4  # steps between updates of the shares of contexts
+HALF, LOW_HALF = np.uint64(32), np.uint64((1 << 32) - 1)
 
 
 class Mixer:
-    """The predictions of many blocks at the same position; encoder and decoder feed it the same ids.
+    """The model of one block. Encoder and decoder feed it the same ids, so it predicts the same to both.
 
-    A context's chances of a hit (in 65536ths) move by a 32nd towards each
-    outcome. ``two`` and ``hits`` are the ends of the ranges of the two
-    guesses; at least an eighth of the whole is left to order 0.
+    Ids are places in the block's sorted list of distinct ids. The range of an
+    id has two parts: one of three outcomes (order 2 was right, else order 1,
+    or neither) and, within the last, the id's share in order 0. Right guesses
+    take the place ``distinct``, which has all of order 0.
     """
 
-    def __init__(self, blocks: int):
-        lane = np.arange(blocks, dtype=np.int32)
-        self.slots, self.rows, self.classes = lane * SLOTS, lane * 32, lane * CLASSES
-        self.tables = [np.zeros(blocks * SLOTS, np.int32) for _ in range(2)]  # id * 4 + hits in a row
-        self.chances = [np.full(blocks * 32, 8192, np.int32) for _ in range(2)]
-        self.counts = np.zeros(blocks * CLASSES, np.int32)
-        self.last = np.zeros((2, blocks), np.int32)
-        self.position = 0
+    def __init__(self, distinct: int, lanes: int, decodes: bool = False):
+        self.distinct, self.decodes = distinct, decodes
+        self.bits = np.uint64(min(distinct.bit_length() + 4, 24))
+        self.counts = np.zeros(distinct, np.int64)
+        self.recent: list[np.ndarray] = []
+        self.step = self.refresh_at = 0
+        self.followers = [np.zeros(1 << PAIR_BITS, np.int64), np.zeros(distinct, np.int64)]  # id * 8 + confidence
+        self.outcomes = np.tile(np.array([2, 2, 8, 0], np.int64), CONTEXTS)
+        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+
+    def divide_order_0(self) -> None:
+        """Divide the range of order 0 by the counts so far; every id keeps a share."""
+        if self.recent:
+            self.counts += np.bincount(np.concatenate(self.recent), minlength=self.distinct)
+        self.recent = []
+        whole = 1 << int(self.bits)
+        weights = np.cumsum(8 * self.counts + 1)
+        ends = weights * (whole - self.distinct) // weights[-1] + np.arange(1, self.distinct + 1)
+        sizes = np.diff(ends, prepend=0)
+        self.starts = np.concatenate([[0], ends[:-1], [0]]).astype(np.uint64)
+        self.sizes = np.append(sizes, whole).astype(np.uint64)
+        if self.decodes:
+            self.owners = np.repeat(np.arange(self.distinct), sizes)
+        self.refresh_at = self.step + 1 + self.step // 8
+
+    def divide_outcomes(self) -> None:
+        """Divide the whole range of every context by how often its outcomes came."""
+        counts = self.outcomes.reshape(-1, 4)
+        ends = np.zeros((CONTEXTS, 5), np.int64)
+        ends[:, 1:3] = np.cumsum(counts[:, :2], axis=1) * (65534 - LEAST_REST) // counts.sum(axis=1)[:, None] + [1, 2]
+        ends[:, 3:] = 65536
+        self.outcome_starts, self.outcome_sizes = ends[:, :4].astype(np.uint64).ravel(), np.diff(ends).astype(np.uint64).ravel()
 
     def predict(self) -> None:
-        if self.position % REFRESH == 0:
-            counts = self.counts.reshape(-1, CLASSES)
-            scale = np.float32(4096 - CLASSES) / np.float32(max(self.position, 1))
-            self.shares = np.zeros((len(counts), CLASSES + 1), np.int32)
-            np.cumsum(1 + (counts * scale).astype(np.int32), axis=1, out=self.shares[:, 1:])
-            self.shares[:, -1] = 4096
-        one, two = self.last
-        self.at = [self.slots + (((one * 613 + two * 421) >> 2) & (SLOTS - 1)), self.slots + (one & (SLOTS - 1))]
-        self.entries = [table.take(at) for table, at in zip(self.tables, self.at)]
-        first, second = self.entries
-        self.guess = [first >> 2, second >> 2]
-        self.context = self.rows + ((first & 3) << 2) + (second & 3) + ((self.guess[0] == self.guess[1]) << 4)
-        self.chance = [chances.take(self.context) for chances in self.chances]
-        self.two = (self.chance[0] * 7 >> 3) + 1
-        self.hits = self.two + (self.chance[1] * 7 >> 3) + 1
-
-    def learn(self, ids: np.ndarray, missed: np.ndarray) -> None:
-        """Take in the ids that came; ``missed`` are the places where neither guess was right."""
-        first = self.guess[0] == ids
-        right = [first, self.guess[1] == ids]
-        for table, at, entry, good in zip(self.tables, self.at, self.entries, right):
-            table[at] = np.where(good, np.minimum(entry + 1, entry | 3), ids << 2)
-        for chances, chance, good in zip(self.chances, self.chance, (first, right[1] & ~first)):
-            chances[self.context] = chance + (((good << 16) - chance) >> 5)
-        self.counts[self.classes[missed] + CLASS_OF[ids[missed]]] += 1
-        self.last[1] = self.last[0]
-        self.last[0] = ids
-        self.position += 1
-
-
-def settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Blocks whose next 16 bits can leave the coder; a range too narrow to go on is cut at a boundary first."""
-    ready = (low ^ (low + width)) < TOP
-    narrow = ~ready & (width < BOTTOM)
-    width[narrow] = (~low[narrow] + np.uint64(1)) & (BOTTOM - np.uint64(1))
-    return np.flatnonzero(ready | narrow)
-
-
-def encode(ids: np.ndarray) -> Blocks:
-    """Code a flat array of ids (0 to ``LARGEST_ID``)."""
-    if len(ids) and int(ids.max()) > LARGEST_ID:
-        raise ValueError(f"ids above {LARGEST_ID} can't be coded")
-    blocks, count = -(-len(ids) // BLOCK), len(ids)
-    if not blocks:
-        return Blocks(np.zeros(0, np.uint16), np.zeros(0, np.int64), np.zeros(0, np.uint32), 0)
-    grid = np.zeros(blocks * BLOCK, np.int32)
-    grid[:count] = ids
-    grid = np.ascontiguousarray(grid.reshape(blocks, BLOCK).T)
-    out, sizes = np.zeros((blocks, 2 * BLOCK + 64), np.uint16), np.zeros(blocks, np.int64)
-    low, width, mixer, lanes = np.zeros(blocks, np.uint64), np.full(blocks, STATE), Mixer(blocks), np.arange(blocks)
-
-    def put(low: np.ndarray, width: np.ndarray, lanes: np.ndarray) -> None:
-        while len(at := settled(low, width)):
-            out[lanes[at], sizes[lanes[at]]] = low[at] >> np.uint64(32)
-            sizes[lanes[at]] += 1
-            low[at], width[at] = (low[at] << WORD) & STATE, width[at] << WORD
-
-    for step in range(min(BLOCK, count)):
-        now = grid[step]
+        """Look up what both contexts of every lane name (``two``, ``one``), and where their outcomes lie (``context``)."""
+        if self.step == self.refresh_at:
+            self.divide_order_0()
+        if self.step % RENEW == 0:
+            self.divide_outcomes()
+        self.at = [(self.before * 40503 + self.last * 30011) & ((1 << PAIR_BITS) - 1), self.last]
+        self.entries = [table[at] for table, at in zip(self.followers, self.at)]
+        self.sure = [entry & 7 for entry in self.entries]
+        self.two, self.one = (entry >> 3 for entry in self.entries)
+        self.context = (self.sure[0] << 6) + (self.sure[1] << 3) + ((self.two == self.one) << 2)
+
+    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
+        """Take in the ids that came; ``outcome`` is the context's place plus 0, 1 or 2."""
+        self.outcomes += np.bincount(outcome, minlength=4 * CONTEXTS)
+        fresh = ids << 3 | 1
+        for table, at, entry, sure, named in zip(self.followers, self.at, self.entries, self.sure, (self.two, self.one)):
+            change = CHANGES[(sure << 1) + (named == ids)]
+            table[at] = np.where(change | sure, entry + change, fresh)
+        self.recent.append(ids)
+        self.before, self.last = self.last, ids
+        self.step += 1
+
+
+def distinct_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ids, and the place of every id among them."""
+    if int(ids.max()) >= 1 << 22:
+        return np.unique(ids, return_inverse=True)
+    there = np.bincount(ids) > 0
+    return np.flatnonzero(there).astype("<u4"), (np.cumsum(there) - 1)[ids]
+
+
+def encode_block(ids: np.ndarray) -> bytes:
+    """Code 1 to ``BLOCK`` ids of up to 32 bits."""
+    ids = np.ascontiguousarray(ids, "<u4")
+    known, places = distinct_ids(ids)
+    lanes = min(2 * math.isqrt(len(ids)), LANES, len(ids))
+    steps = -(-len(ids) // lanes)
+    grid = np.zeros(steps * lanes, np.int64)
+    grid[:len(ids)] = places
+    grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
+    mixer = Mixer(len(known), lanes)
+    # 32-bit words of every lane; a carry is added to the last word and passed on at the end
+    words, sizes = np.zeros((steps + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
+    low, width = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
+
+    def add(low: np.ndarray, start: np.ndarray) -> np.ndarray:
+        total = low + start
+        if len(carried := np.flatnonzero(total < low)):
+            words[sizes[carried] - 1, carried] += np.uint64(1)
+        return total
+
+    for now in grid:
         mixer.predict()
-        first = now == mixer.guess[0]
-        start = np.where(first, 0, mixer.two)
-        share = np.where(first, mixer.two, mixer.hits - mixer.two)
-        missed = np.flatnonzero(~first & (now != mixer.guess[1]))
-        plain, hits = now[missed], mixer.hits[missed]
-        group, rest = CLASS_OF[plain], 65536 - hits
-        begin = rest * mixer.shares[missed, group] >> 12
-        start[missed] = hits + begin
-        share[missed] = (rest * mixer.shares[missed, group + 1] >> 12) - begin
-        unit = width >> WORD
-        low += start.astype(np.uint64) * unit
-        width = share.astype(np.uint64) * unit
-        put(low, width, lanes)
-        some = width[missed] >> BITS_OF[group].astype(np.uint64)
-        part = low[missed] + (plain - FIRST_OF[group]).astype(np.uint64) * some
-        put(part, some, missed)
-        low[missed], width[missed] = part, some
-        mixer.learn(now, missed)
-    for shift in (32, 16, 0):
-        out[lanes, sizes] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
-        sizes += 1
-    data = np.ascontiguousarray(ids, "<u4")
-    checksums = [zlib.crc32(data[k * BLOCK:(k + 1) * BLOCK]) for k in range(blocks)]
-    return Blocks(out[np.arange(out.shape[1]) < sizes[:, None]], sizes, np.array(checksums, np.uint32), count)
-
-
-def decode(coded: Blocks) -> np.ndarray:
-    """The ids of coded blocks; raises an error if a block doesn't have its checksum."""
-    blocks = len(coded.sizes)
-    grid = np.zeros((min(BLOCK, coded.count), blocks), np.int32)
-    words = np.append(coded.words, np.zeros(4, np.uint16)).astype(np.uint64)
-    at = np.cumsum(coded.sizes) - coded.sizes
-    low, width, mixer, lanes = np.zeros(blocks, np.uint64), np.full(blocks, STATE), Mixer(blocks), np.arange(blocks)
-    ahead = np.zeros(blocks, np.uint64)  # the code minus low
-    for _ in range(3 if blocks else 0):
-        ahead, at = (ahead << WORD) | words[at], at + 1
-
-    def take(low: np.ndarray, width: np.ndarray, ahead: np.ndarray, lanes: np.ndarray) -> None:
-        while len(k := settled(low, width)):
-            ahead[k] = (ahead[k] << WORD) | words[np.minimum(at[lanes[k]], len(words) - 1)]
-            at[lanes[k]] += 1
-            low[k], width[k] = (low[k] << WORD) & STATE, width[k] << WORD
-
+        missed = now != mixer.two
+        outcome = mixer.context + missed + (missed & (now != mixer.one))
+        unit = width >> MIX_BITS
+        start, width = mixer.outcome_starts[outcome] * unit, mixer.outcome_sizes[outcome] * unit
+        place = np.where(outcome & 2, now, mixer.distinct)
+        part = width >> mixer.bits
+        low, width = add(low, start + mixer.starts[place] * part), mixer.sizes[place] * part
+        ready = np.flatnonzero(width <= LOW_HALF)
+        out = low[ready]
+        words[sizes[ready], ready] = out >> HALF
+        sizes[ready] += 1
+        low[ready] = out << HALF
+        width[ready] <<= HALF
+        mixer.learn(now, outcome)
+    words[sizes, np.arange(lanes)] = add(low, np.full(lanes, LOW_HALF)) >> HALF
+    sizes += 1
+    words = words[:sizes.max()]
+    for k in range(len(words) - 1, 0, -1):
+        words[k - 1] += words[k] >> HALF
+    kept = words.astype("<u4").T[np.arange(len(words)) < sizes[:, None]]
+    tables = zlib.compress(np.diff(known, prepend=known[:1]).astype("<u4").tobytes() + known[:1].tobytes()
+                           + sizes.astype("<u4").tobytes())
+    return HEADER.pack(len(ids), zlib.crc32(ids), lanes, len(known), len(tables)) + tables + kept.tobytes()
+
+
+def decode_block(data: bytes) -> np.ndarray:
+    """The ids of a coded block; raises ``ValueError`` if they don't have its checksum."""
+    count, checksum, lanes, distinct, length = HEADER.unpack_from(data)
+    try:
+        tables = np.frombuffer(zlib.decompress(data[HEADER.size:HEADER.size + length]), "<u4")
+    except zlib.error as error:
+        raise ValueError("a block of token ids is damaged") from error
+    known = tables[distinct] + np.cumsum(tables[:distinct], dtype=np.uint32)
+    ends = np.cumsum(tables[distinct + 1:], dtype=np.int64)
+    words = np.append(np.frombuffer(data, "<u4", offset=HEADER.size + length), 0).astype(np.uint64)
+    at = np.append(0, ends[:-1])
+
+    def following(lanes: np.ndarray) -> np.ndarray:
+        """The next word of some lanes; zeros follow the last."""
+        place = at[lanes]
+        at[lanes] += 1
+        return words[np.where(place < ends[lanes], place, len(words) - 1)]
+
+    everywhere = np.arange(lanes)
+    ahead = following(everywhere) << HALF  # the code minus the lower end of the range
+    ahead |= following(everywhere)
+    width, mixer = np.full(lanes, ~np.uint64(0)), Mixer(distinct, lanes, decodes=True)
+    grid = np.zeros((-(-count // lanes), lanes), np.int64)
     for step in range(len(grid)):
         mixer.predict()
-        unit = width >> WORD
-        point = np.minimum(ahead // unit, np.uint64(65535)).astype(np.int32)
-        first = point < mixer.two
-        missed = np.flatnonzero(point >= mixer.hits)
-        now = np.where(first, mixer.guess[0], mixer.guess[1])
-        start = np.where(first, 0, mixer.two)
-        share = np.where(first, mixer.two, mixer.hits - mixer.two)
-        hits = mixer.hits[missed]
-        rest = 65536 - hits
-        place = ((point[missed] - hits + 1) * 4096 - 1) // rest
-        group = np.zeros(len(missed), np.int64)
-        for jump in (64, 32, 16, 8, 4, 2, 1):
-            ahead_of = np.minimum(group + jump, CLASSES)
-            group = np.where((ahead_of < CLASSES) & (mixer.shares[missed, ahead_of] <= place), ahead_of, group)
-        begin = rest * mixer.shares[missed, group] >> 12
-        start[missed] = hits + begin
-        share[missed] = (rest * mixer.shares[missed, group + 1] >> 12) - begin
-        skipped = start.astype(np.uint64) * unit
-        low, ahead, width = low + skipped, ahead - skipped, share.astype(np.uint64) * unit
-        take(low, width, ahead, lanes)
-        bits = BITS_OF[group]
-        some = width[missed] >> bits.astype(np.uint64)
-        value = np.minimum(ahead[missed] // some, ((1 << bits) - 1).astype(np.uint64)).astype(np.int32)
-        now[missed] = FIRST_OF[group] + value
-        skipped = value.astype(np.uint64) * some
-        part, part_ahead = low[missed] + skipped, ahead[missed] - skipped
-        take(part, some, part_ahead, missed)
-        low[missed], width[missed], ahead[missed] = part, some, part_ahead
-        mixer.learn(now, missed)
+        unit = width >> MIX_BITS
+        second = ahead >= mixer.outcome_starts[mixer.context + 1] * unit
+        outcome = mixer.context + second + (ahead >= mixer.outcome_starts[mixer.context + 2] * unit)
+        ahead -= mixer.outcome_starts[outcome] * unit
+        part = (mixer.outcome_sizes[outcome] * unit) >> mixer.bits
+        plain = np.flatnonzero(outcome & 2)
+        found = mixer.owners.take((ahead[plain] // part[plain]).astype(np.int64), mode="clip")
+        now = np.where(second, mixer.one, mixer.two)
+        now[plain] = found
+        place = np.full(lanes, distinct)
+        place[plain] = found
+        ahead -= mixer.starts[place] * part
+        width = mixer.sizes[place] * part
+        ready = np.flatnonzero(width <= LOW_HALF)
+        ahead[ready] = (ahead[ready] << HALF) | following(ready)
+        width[ready] <<= HALF
+        mixer.learn(now, outcome)
         grid[step] = now
-    ids = np.ascontiguousarray(grid.T.reshape(-1)[:coded.count], "<u4")
-    for k in range(blocks):
-        if zlib.crc32(ids[k * BLOCK:(k + 1) * BLOCK]) != coded.checksums[k]:
-            raise ValueError(f"block {k} is damaged")
+    ids = np.ascontiguousarray(known[grid.T.reshape(-1)[:count]], "<u4")
+    if zlib.crc32(ids) != checksum:
+        raise ValueError("a block of token ids is damaged")
     return ids

@@ -2,8 +2,8 @@
 
 Documents are range-partitioned by id, so each task writes one file that
 holds a stretch of the order. A file is a sequence of groups. Each group has
-a header (document ids, number of token ids of each, block sizes and
-checksums) and the blocks of ``id_coder``. An index with the place of every
+a header (document ids, number of token ids of each, block sizes) and the
+blocks of ``id_coder``. An index with the place of every
 group is stored before anything is read; it also tells where in the whole
 sequence of ids each group begins.
 """
@@ -27,9 +27,9 @@ from basketlens.llm.shared_files import new_folder, new_task_file, open_for_writ
 from basketlens.llm.words import pieces, split_words, texts_of
 
 MAGIC = b"TIDS"
-HEADER = struct.Struct("<4sIQQII")  # magic, documents, ids, words, blocks, bytes of the compressed tables
-# Ids coded side by side; a longer document makes a group of its own.
-GROUP_IDS = 1 << 22
+HEADER = struct.Struct("<4sIII")  # magic, documents, blocks, bytes of the compressed tables
+# Most ids of a group, one block of them; a longer document makes a group of its own with several blocks.
+GROUP_IDS = id_coder.BLOCK
 # Distinct pieces of text whose ids a worker remembers.
 REMEMBERED = 300_000
 SEPARATOR = "\ue000"
@@ -91,28 +91,26 @@ def library_encoder(path: str, end_id: int) -> Callable[[pa.Array], tuple[np.nda
 
 def group_bytes(names: np.ndarray, missing: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """One group of a file."""
-    coded = id_coder.encode(ids)
+    blocks = [id_coder.encode_block(ids[k:k + id_coder.BLOCK]) for k in range(0, len(ids), id_coder.BLOCK)]
     tables = zlib.compress(names.astype("<i8").tobytes() + missing.astype("u1").tobytes() + sizes.astype("<i8").tobytes()
-                           + coded.sizes.astype("<i8").tobytes() + coded.checksums.astype("<u4").tobytes(), 1)
-    head = HEADER.pack(MAGIC, len(names), len(ids), len(coded.words), len(coded.sizes), len(tables))
-    return head + tables + coded.words.astype("<u2").tobytes()
+                           + np.array([len(block) for block in blocks], "<i8").tobytes(), 1)
+    return b"".join([HEADER.pack(MAGIC, len(names), len(blocks), len(tables)), tables, *blocks])
 
 
 def read_group(data: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Document ids, number of token ids of each, and the token ids of a group."""
-    magic, documents, count, words, blocks, length = HEADER.unpack_from(data)
+    magic, documents, blocks, length = HEADER.unpack_from(data)
     if magic != MAGIC:
         raise ValueError("not a group of token ids")
     tables = zlib.decompress(data[HEADER.size:HEADER.size + length])
-    kinds = [("<i8", documents), ("u1", documents), ("<i8", documents), ("<i8", blocks), ("<u4", blocks)]
     read, at = [], 0
-    for kind, n in kinds:
+    for kind, n in [("<i8", documents), ("u1", documents), ("<i8", documents), ("<i8", blocks)]:
         read.append(np.frombuffer(tables, kind, n, at))
         at += n * np.dtype(kind).itemsize
-    names, missing, sizes, block_sizes, checksums = read
-    coded = np.frombuffer(data, "<u2", words, HEADER.size + length)
-    ids = id_coder.decode(id_coder.Blocks(coded, block_sizes, checksums, count))
-    return pa.array(names, mask=missing.astype(bool)), sizes, ids
+    names, missing, sizes, block_sizes = read
+    ends = HEADER.size + length + np.cumsum(block_sizes)
+    ids = [id_coder.decode_block(data[end - size:end]) for end, size in zip(ends.tolist(), block_sizes.tolist())]
+    return pa.array(names, mask=missing.astype(bool)), sizes, np.concatenate(ids)
 
 
 def write_ids(docs: DataFrame, path: str, end_id: int, folder: str | None = None) -> DataFrame:

@@ -100,15 +100,33 @@ def test_token_ids_equal_the_library(spark):
         start += len(ids) + 1
 
 
-@pytest.mark.parametrize("count", [0, 1, id_coder.BLOCK, 2 * id_coder.BLOCK + 1])
-def test_id_blocks_round_trip_and_notice_damage(count):
-    ids = np.random.default_rng(count).integers(0, id_coder.LARGEST_ID + 1, count).astype(np.uint32)
-    coded = id_coder.encode(ids)
-    assert (id_coder.decode(coded) == ids).all()
-    if count:
-        coded.words[len(coded.words) // 2 - 1] ^= 4
+@pytest.mark.parametrize("count, largest", [(1, 0), (1, 2**32 - 1), (5, 3), (1000, 2**32 - 1), (70_000, 50_000), (300_000, 1)])
+def test_id_blocks_round_trip_and_notice_damage(count, largest):
+    ids = np.random.default_rng(count).integers(0, largest, count, endpoint=True).astype(np.uint32)
+    coded = id_coder.encode_block(ids)
+    assert (id_coder.decode_block(coded) == ids).all()
+    if len(set(ids.tolist())) > 1:
+        damaged = bytearray(coded)
+        damaged[-len(coded) // 4] ^= 64
         with pytest.raises(ValueError):
-            id_coder.decode(coded)
+            id_coder.decode_block(bytes(damaged))
+
+
+def test_id_blocks_learn_which_ids_follow_each_other():
+    """Half of all ids follow from the one before, which saves a good part of the bits that counts alone need."""
+    random = np.random.default_rng(7)
+    ids = np.minimum(random.zipf(1.3, 200_000), 5_000)
+    for k in np.flatnonzero(random.random(len(ids) - 1) < 0.5):
+        ids[k + 1] = (ids[k] * 7 + 3) % 5_000
+    shares = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert 8 * len(id_coder.encode_block(ids)) < 0.8 * len(ids) * -(shares * np.log2(shares)).sum()
+
+
+def test_documents_longer_than_a_block_come_back():
+    ids = np.arange(id_coder.BLOCK + 5, dtype=np.uint32) % 1000
+    names, sizes, found = token_files.read_group(token_files.group_bytes(
+        np.array([4, 7]), np.array([False, True]), np.array([2, len(ids) - 2]), ids))
+    assert names.to_pylist() == [4, None] and sizes.tolist() == [2, len(ids) - 2] and (found == ids).all()
 
 
 def test_archives_round_trip(spark):
