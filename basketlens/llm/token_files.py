@@ -11,6 +11,7 @@ sequence of ids each group begins.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -33,6 +34,8 @@ GROUP_IDS = id_coder.BLOCK
 # Distinct pieces of text whose ids a worker remembers.
 REMEMBERED = 300_000
 SEPARATOR = "\ue000"
+# Letters, perhaps with such marks behind them. (Marks that contractions or special tokens begin with are left out.)
+PLAIN_PIECE = re.compile(r"([A-Za-z]+)([!-&(-/:;=-@\[-`{-~]*)")
 INDEX = "part int, file string, offset bigint, length bigint, documents bigint, ids bigint"
 _remembered: dict[str, dict[str, bytes]] = {}
 
@@ -42,6 +45,8 @@ def library_encoder(path: str, end_id: int) -> Callable[[pa.Array], tuple[np.nda
 
     Fits vocabularies that drop white space: a text's ids are then those of
     its pieces between white space, and each distinct piece is encoded once.
+    Where the vocabulary only lower-cases plain letters and cuts them from the
+    marks behind them, such pieces go straight to the library's merges.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -51,9 +56,29 @@ def library_encoder(path: str, end_id: int) -> Callable[[pa.Array], tuple[np.nda
     tokenizer.no_padding()
     known = _remembered.setdefault(path, {})
     mark = np.array(tokenizer.encode(SEPARATOR, add_special_tokens=False).ids, "<u4")
+    sample = tokenizer.normalizer.normalize_str("azAZ!%~") if tokenizer.normalizer else ""
+    cuts_plainly = [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(sample)] == ["azaz", "!%~"]
+    model = tokenizer.model
+
+    def learn_plain(new: list[str]) -> list[str]:
+        """Encode the plain ones of new pieces; returns the others."""
+        words, others = {"": b""}, []
+        for piece in new:
+            if found := PLAIN_PIECE.fullmatch(piece):
+                letters, marks = found[1].lower(), found[2]
+                for word in (letters, marks):
+                    if word not in words:
+                        ids = [token.id for token in model.tokenize(word)]
+                        words[word] = struct.pack(f"<{len(ids)}I", *ids)
+                known[piece] = words[letters] + words[marks]
+            else:
+                others.append(piece)
+        return others
 
     def learn(new: list[str]) -> None:
         """Encode new pieces in one go, set apart by a private-use character that none of them holds."""
+        if cuts_plainly:
+            new = learn_plain(new)
         odd = [piece for piece in new if SEPARATOR in piece]
         new = [piece for piece in new if SEPARATOR not in piece]
         ids = np.array(tokenizer.encode(f" {SEPARATOR} ".join(new), add_special_tokens=False).ids, "<u4")
