@@ -144,7 +144,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Returns page id, URL, payload (null for a revisit), the size and digest of
     the full payload, the record type and the id that a revisit refers to. A
-    payload that doesn't have its record's digest raises an error.
+    payload that doesn't have its record's digest raises an error. URLs come
+    from the index, as they were given; records hold them percent-encoded.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.string()),
@@ -162,10 +163,10 @@ def read_records(index: DataFrame) -> DataFrame:
                     if payload is not None and record["payload_digest"] != base64.b32encode(
                             hashlib.sha1(payload.encode()).digest()).decode():
                         raise ValueError(f"damaged record at {entry['offset']} of {entry['file']}")
-                    records.append(record)
+                    records.append(record | {"url": entry["url"]})
                 yield pa.RecordBatch.from_pylist(records, fields)
 
     size = index.agg(F.sum("length")).first()[0] or 0
-    return (index.select("file", "offset", "length")
+    return (index.select("file", "offset", "length", "url")
             .repartitionByRange(-(-size // TASK_BYTES) or 1, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInArrow(read, RECORD))

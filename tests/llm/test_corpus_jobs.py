@@ -140,6 +140,7 @@ def test_archives_round_trip(spark):
         assert found[k]["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert found[k]["payload_bytes"] == len(data) and found[k]["refers_to"] == (None if last == k else last)
         assert found[k]["payload"] == ((text or "") if last == k else None)
+        assert found[k]["url"] == (None if k == 1 else f"http://x/ü {k}")
 
 
 def test_benchmark_items_with_other_values(spark):
