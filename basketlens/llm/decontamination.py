@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.columns import unused_name
+from basketlens.llm.shared_files import new_folder
+from basketlens.sources.stages import write_and_reload
 
 WINDOW = 8
 # Places up to REACH words away from a shared window count too, where RUN words in a row agree (by chance, single words often do).
@@ -126,15 +128,18 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     ``changed_slots`` the number of placeholders with another value than the
     item's. Items without a word and null texts match nothing; an item of one
     word is found wherever that word stands. Rows that repeat an id are looked
-    at one by one and reported once. Other columns are ignored. Every executor
-    holds the hashes of the items' windows, about one for each word of the
-    benchmark.
+    at one by one and reported once. Other columns are ignored.
+
+    The items' windows and the places found are written to the shared folder
+    first. Spark then knows their size: it sends them to all executors if they
+    are small, and shuffles both sides of the join if not.
     """
+    folder = new_folder(docs.sparkSession, "benchmark-items")
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     text = F.col(item_text_column)
     items = (items.select(F.col(item_column).alias("item_id"), raw_words(text).alias("item_words"), plain_words(text).alias("plain"))
              .distinct().where(F.size("plain") > 0))
-    in_items = item_windows(items)
+    in_items = write_and_reload(item_windows(items), folder, "windows")
     sizes = in_items.select(F.struct(F.collect_set(F.when(~F.col("whole"), F.col("size"))).alias("parts"),
                                      F.collect_set(F.when(F.col("whole"), F.col("size"))).alias("all"))).scalar()
     in_docs = (docs.select("doc_id", "text", sizes.alias("sizes"))
@@ -146,13 +151,14 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
                .select("doc_id", F.posexplode("hashes").alias("before", "hash"))
                .select("doc_id", (F.col("before") + F.lit(1)).alias("at"), "hash"))
     # Places less than an item's length apart share a region. Unchanged items are settled and have no place.
-    places = (in_docs.join(F.broadcast(in_items.drop("size")), "hash")
+    places = (in_docs.join(in_items.drop("size"), "hash")
               .select("doc_id", "item_id", "length", F.when(~F.col("whole"), F.col("at") - F.col("item_at")).alias("shift")).distinct()
               .withColumn("region", F.floor(F.col("shift") / F.col("length")))
               .withColumn("region", F.explode(F.array(F.col("region"), F.col("region") - F.lit(1))))
               .groupBy("doc_id", "item_id", "length", "region").agg(F.sort_array(F.collect_set("shift")).alias("shifts")))
     found = (places.groupBy(F.col("doc_id").alias("found_id"))
              .agg(F.collect_set(F.struct("item_id", "length", "shifts")).alias("places")))
+    found = write_and_reload(found, folder, "places")
 
     def beside(words: Column) -> Column:
         """The document's words around each place where an item may lie; ``skipped`` words of the document come before them."""
