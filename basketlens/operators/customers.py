@@ -176,11 +176,13 @@ def possible_customer_matches(legacy: DataFrame, customers: DataFrame) -> DataFr
 
     One row per person and customer whose names, without regard to case and
     padding, are at most ``NAME_EDITS`` edits apart. Only people who share
-    a date and a part of the name meet, which loses no match.
+    a date and a part of the name meet, which loses no match. The joins are
+    merge joins: each person has dozens of name parts, which Spark doesn't
+    foresee when it picks a side to gather in one place and send to all tasks.
     """
     shop = normalize_identity(customers)
     known = shop.where(F.col("email_clean") != "").select("email_clean")
-    people = (prepare_legacy(legacy).join(known, "email_clean", "left_anti").select("name_clean", "email_clean", "signup_date")
+    people = (prepare_legacy(legacy).join(known.hint("merge"), "email_clean", "left_anti").select("name_clean", "email_clean", "signup_date")
               .where(F.col("name_clean").isNotNull() & F.col("signup_date").isNotNull()).distinct())
     size = F.length("name_clean")
     wanted = (people.withColumn("other", F.explode(F.sequence(F.greatest(size - NAME_EDITS, F.lit(0)), size + NAME_EDITS)))
@@ -188,7 +190,7 @@ def possible_customer_matches(legacy: DataFrame, customers: DataFrame) -> DataFr
               .drop("other"))
     offered = shop.select("customer_id", F.col("name").alias("shop_name"), F.col("name_clean").alias("shop_clean"), "signup_date",
                           F.explode(_name_parts("name_clean", size, range(1))).alias("key"))
-    return (wanted.join(offered, ["signup_date", "key"])
+    return (wanted.hint("merge").join(offered, ["signup_date", "key"])
             .withColumn("edits", F.levenshtein("name_clean", "shop_clean", NAME_EDITS)).where(F.col("edits") >= 0)
             .select("name_clean", "email_clean", "signup_date", "customer_id", "shop_name", "edits").distinct())
 

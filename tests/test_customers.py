@@ -109,3 +109,10 @@ def test_possible_matches_of_short_and_similar_names(spark):
     found = customers.possible_customer_matches(people, shop).collect()
     assert expected and sorted(repr(tuple(r)) for r in found) == expected
     assert customers.possible_customer_matches(people.where("false"), shop).count() == 0
+
+
+def test_name_parts_of_possible_matches_are_never_gathered_in_one_place(spark, capsys):
+    t = ShopTables(spark, data_root("sf0.001"))
+    customers.possible_customer_matches(t.legacy_customers, t.customers).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
