@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -332,3 +333,20 @@ def test_category_month_wide_is_a_presentation_of_the_grid(spark):
     assert wide.columns == ["category", "2024-01", "2024-02"]
     assert {r.category: (r["2024-01"], r["2024-02"]) for r in wide.collect()} == {
         "A": (D("1.5"), D("0")), "B": (D("0"), D("2.25"))}
+
+
+def test_recommendation_tiles_copy_little():
+    bands, groups = recommend.tile_counts(20_000, 200_000, 40_000_000, 8)
+    assert 40_000_000 * groups + 2_400_000 * bands <= 2 * 40_000_000
+    assert recommend.tile_counts(2_000, 20_000, 3_000_000, 8) == (8, 1)
+    assert recommend.tile_counts(0, 0, 0, 8) == (1, 1)
+
+
+def test_best_of_a_tile_do_not_depend_on_how_many_customers_are_scored_at_a_time(monkeypatch):
+    rng = np.random.default_rng(3)
+    bought = pa.table({"customer_id": rng.integers(0, 30, 150), "product_id": np.arange(150) % 37, "quantity": rng.integers(1, 5, 150)})
+    near = pa.table({"candidate": np.repeat(np.arange(0, 40, 2), 9), "product_id": rng.integers(0, 40, 180), "similarity": rng.random(180)})
+    whole = recommend.best_in_tile(bought, near, 3).sort_by([("customer_id", "ascending"), ("product_id", "ascending")])
+    monkeypatch.setattr(recommend, "TILE_CELLS", 50)
+    assert recommend.best_in_tile(bought, near, 3).sort_by([("customer_id", "ascending"), ("product_id", "ascending")]) == whole
+    assert whole.num_rows == 3 * len(set(bought["customer_id"].to_pylist()))
