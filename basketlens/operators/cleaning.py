@@ -12,6 +12,8 @@ from basketlens.functions.stats import exact_quantiles
 
 LINE_CONTENT = ("order_id", "product_id", "quantity", "unit_price", "discount")
 LINE_COLUMNS = ("order_item_id",) + LINE_CONTENT
+# Lines that one task groups and joins, on average: they take about 1 KB each in its memory, and far less in a shuffle.
+LINES_PER_TASK = 300_000
 CUSTOMER_COLUMNS = ("customer_id", "name", "email", "signup_date", "city", "country", "age", "gender")
 
 
@@ -91,15 +93,28 @@ def approx_price_outliers(products: DataFrame, price: str = "unit_price", accura
     )
 
 
+def by_order(order_items: DataFrame) -> DataFrame:
+    """Lines partitioned by ``order_id``, in as many partitions as their number asks for.
+
+    Spark merges partitions by their compressed size, which says little about
+    the memory that lines take, so it only chooses for tables that are small for
+    the cluster. Counting the lines of a Parquet table reads no columns.
+    """
+    partitions = -(-order_items.count() // LINES_PER_TASK)
+    few = partitions <= order_items.sparkSession.sparkContext.defaultParallelism
+    return order_items.repartition("order_id") if few else order_items.repartition(partitions, "order_id")
+
+
 def dedup_order_items(order_items: DataFrame) -> DataFrame:
     """Drop re-sent lines: of lines equal in order, product, quantity, price and discount keep the smallest id.
 
     The lines are hash-partitioned by ``order_id`` first. That one shuffle
     serves the deduplication (all copies of a line share an order) and every
     later join to ``shop_orders`` on ``order_id``, which then needs no second
-    shuffle of the largest table.
+    shuffle of the largest table. Large tables get one partition for every
+    ``LINES_PER_TASK`` lines, so the memory of a task doesn't grow with them.
     """
-    return (order_items.repartition("order_id")
+    return (by_order(order_items)
             .groupBy(*LINE_CONTENT)
             .agg(F.min("order_item_id").alias("order_item_id"))
             .select(*LINE_COLUMNS))

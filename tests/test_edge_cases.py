@@ -335,6 +335,16 @@ def test_category_month_wide_is_a_presentation_of_the_grid(spark):
         "A": (D("1.5"), D("0")), "B": (D("0"), D("2.25"))}
 
 
+def test_large_line_tables_get_partitions_by_their_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10)
+    rows = [(k, k // 3, k % 7, 1, D("2.00"), D("0.00")) for k in range(195)]
+    items = spark.createDataFrame(rows + [(k + 1000, *rest) for k, *rest in rows], "order_item_id bigint, order_id bigint, "
+                                  "product_id bigint, quantity int, unit_price decimal(12,2), discount decimal(4,2)")
+    kept = cleaning.dedup_order_items(items)
+    assert kept.rdd.getNumPartitions() == 39
+    assert sorted(r.order_item_id for r in kept.collect()) == list(range(195))
+
+
 def test_recommendation_tiles_copy_little():
     bands, groups = recommend.tile_counts(20_000, 200_000, 40_000_000, 8)
     assert 40_000_000 * groups + 2_400_000 * bands <= 2 * 40_000_000
