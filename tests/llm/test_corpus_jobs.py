@@ -173,6 +173,18 @@ def test_benchmark_items_at_any_offset_and_of_any_length(spark):
     assert found == {(5 * place + k, item) for place, item in enumerate((1, 2, 3, 5)) for k in range(5)}
 
 
+def test_documents_are_not_shuffled_for_few_benchmark_items(spark):
+    item = "Seven grey herons waited beside the frozen canal until the miller opened his gate"
+    rows = [(k, f"text {k} {item if k == 3 else 'about nothing'}") for k in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found, kept = decontamination.contaminated(docs, items), decontamination.drop_contaminated(docs, items)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (found, kept)]
+    assert "hashpartitioning(item_id" not in plans[0] and "hashpartitioning" not in plans[1]
+    assert [row.doc_id for row in found.collect()] == [3]
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 4, 5]
+
+
 def test_personal_data(spark):
     tagger = personal_data.train(personal_data.packaged_examples())
     # Addresses, numbers and the key are made up.
