@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -360,3 +361,16 @@ def test_best_of_a_tile_do_not_depend_on_how_many_customers_are_scored_at_a_time
     monkeypatch.setattr(recommend, "TILE_CELLS", 50)
     assert recommend.best_in_tile(bought, near, 3).sort_by([("customer_id", "ascending"), ("product_id", "ascending")]) == whole
     assert whole.num_rows == 3 * len(set(bought["customer_id"].to_pylist()))
+
+
+def test_similar_products_take_little_space(spark):
+    def stored() -> int:
+        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if f.is_file())
+
+    matrix = spark.createDataFrame([(1, 1, 2), (1, 2, 1), (2, 2, 3)], "customer_id bigint, product_id bigint, quantity bigint")
+    ids = spark.range(300)
+    pairs = (ids.select(F.col("id").alias("product_a")).crossJoin(ids.select(F.col("id").alias("product_b")))
+             .withColumn("similarity", F.rand(1)))
+    before = stored()
+    recommend.recommend(matrix, pairs).count()
+    assert stored() - before < 12 * pairs.count()  # a similarity takes 8 bytes
