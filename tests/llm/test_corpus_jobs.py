@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,17 @@ def test_token_ids_equal_the_library(spark):
         start += len(ids) + 1
 
 
+def test_words_are_encoded_once_for_all_pieces_that_have_them():
+    from tokenizers import Tokenizer
+
+    texts = ["Straße, straße. STRAße", "été! straße été,"]
+    token_files._remembered.clear()
+    ids, ends = token_files.library_encoder(VOCABULARY, 1)(pa.array(texts, pa.large_string()))
+    assert sorted(token_files._remembered[VOCABULARY].words.to_pylist()) == ["", "!", ",", ".", "straße", "été"]
+    found = Tokenizer.from_file(VOCABULARY).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [[*text.ids, 1] for text in found]
+
+
 @pytest.mark.parametrize("count, largest", [(1, 0), (1, 2**32 - 1), (5, 3), (1000, 2**32 - 1), (70_000, 50_000), (300_000, 1)])
 def test_id_blocks_round_trip_and_notice_damage(count, largest):
     ids = np.random.default_rng(count).integers(0, largest, count, endpoint=True).astype(np.uint32)
