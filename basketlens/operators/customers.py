@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+import uuid
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.money import EXACT, exact_sum
 from basketlens.operators.cleaning import clean_order_items, completed_orders
 from basketlens.operators.legacy import clean_legacy_customers, normalize_identity, prepare_legacy
+from basketlens.session import shared_work_dir
 from basketlens.sources.stages import cut_lineage
 
 # Orders are foretold for so many days.
@@ -90,6 +93,10 @@ def repurchase_scores(order_items: DataFrame, shop_orders: DataFrame, as_of: str
     if share in (None, 0.0, 1.0):
         return now.select("customer_id", F.lit(0.5 if share is None else share).alias("probability"))
     model = LogisticRegression(labelCol="ordered_again", regParam=1e-4, maxIter=25).fit(lessons)
+    # A saved model comes back without its training summary, which holds on to the session and can't go to tasks.
+    path = f"{shared_work_dir(history.sparkSession)}/basketlens/repurchase-model-{uuid.uuid4().hex}"
+    model.save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(now).select("customer_id", vector_to_array("probability")[1].alias("probability"))
 
 

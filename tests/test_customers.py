@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import customers, legacy, rfm, timeseries
 from basketlens.plans import jobs
+from basketlens.sources.stages import cut_lineage
 from basketlens.sources.tables import ShopTables
 from tests.support import data_root
 
@@ -116,3 +117,20 @@ def test_name_parts_of_possible_matches_are_never_gathered_in_one_place(spark, c
     customers.possible_customer_matches(t.legacy_customers, t.customers).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_repurchase_scores_work_after_rows_were_observed(spark):
+    from pyspark.sql import Observation
+
+    seen = Observation("rows seen before")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    dates = [(c, f"{year}-{month:02d}-15") for c in range(1, 9) for year in (2022, 2023, 2024) for month in range(1, 10)
+             if c % 2 or (year, month) == (2022, 3)]
+    orders = spark.createDataFrame([(k, c, d, "completed") for k, (c, d) in enumerate(dates)],
+                                   "order_id bigint, customer_id bigint, order_date string, status string")
+    lines = orders.selectExpr("order_id AS order_item_id", "order_id", "1L AS product_id", "1 AS quantity",
+                              "CAST(5 AS DECIMAL(12,2)) AS unit_price", "CAST(0 AS DECIMAL(4,2)) AS discount")
+    scores = customers.repurchase_scores(lines, orders.withColumn("order_date", F.col("order_date").cast("date")), "2024-09-30")
+    found = dict(cut_lineage(scores).collect())
+    assert len(found) == 8 and found[1] > found[2]
