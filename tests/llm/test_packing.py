@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from basketlens.llm import packing
+from basketlens.llm import jobs, packing
 
 
 def sequences_of(rows):
@@ -85,3 +85,15 @@ def test_documents_are_cut_into_full_pieces(spark):
     assert [(r["id"], r["piece"], r["start"], r["length"]) for r in cut] == [
         (2, 0, 0, 2), (2, 1, 2, 2), (2, 2, 4, 1), (3, 0, 0, 2), (3, 1, 2, 2)]
     assert b"".join(bytes(r["ids"]) for r in cut if r["id"] == 3) == ids[3]
+
+
+def test_pieces_are_written_before_they_are_packed(spark, work_dir, monkeypatch):
+    """Encoding and numbering must not run side by side in a task: each would hold the vocabulary."""
+    texts = [(1, "one two three"), (2, None), (3, "word " * 5000)]
+    spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{work_dir}/documents.parquet")
+    plans, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces, capacity: (
+        plans.append(pieces._jdf.queryExecution().executedPlan().toString()), pack(pieces, capacity))[1])
+    packed = jobs.packed_sequences(spark, work_dir).collect()
+    assert "MapInArrow" not in plans[0]
+    assert sorted((r["doc_id"], r["piece"], r["length"]) for r in packed) == [(1, 0, 4), (2, 0, 1), (3, 0, 4096), (3, 1, 905)]
