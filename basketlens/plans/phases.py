@@ -22,8 +22,8 @@ from basketlens.operators import cleaning, forecast, insights, inventory, legacy
 from basketlens.operators.integration import clean_products
 from basketlens.operators.sales import BUSINESS_QUERIES, business_sql
 from basketlens.sources.schemas import CORE_TABLES, SCHEMAS
-from basketlens.sources.stages import (cut_lineage, files_fingerprint, fingerprint, manifest, read_csv, read_stage, recall,
-                                       remember, storage_path, write_and_reload, write_csv, write_stage,
+from basketlens.sources.stages import (cut_lineage, files_fingerprint, fingerprint, manifest, parquet_copy, read_csv,
+                                       read_stage, recall, remember, storage_path, write_and_reload, write_csv, write_stage,
                                        written_or_reloaded)
 from basketlens.sources.tables import ShopTables, table_path
 
@@ -87,9 +87,10 @@ def clean_phase(tables: ShopTables, out: str) -> DataFrame:
 
 
 def completed_lines_from_stage(spark: SparkSession, stage: str, shop_orders: DataFrame) -> DataFrame:
-    """Cleaned lines of completed orders, from the ``clean_order_items`` stage table."""
+    """Cleaned lines of completed orders, from the ``clean_order_items`` stage table, with the columns that analyses use."""
     orders = cleaning.completed_orders(shop_orders).select("order_id", "customer_id", "order_date")
-    return read_stage(spark, stage, "clean_order_items").join(orders, "order_id")
+    return (read_stage(spark, stage, "clean_order_items").select("order_id", "product_id", "quantity", "net_revenue")
+            .join(orders, "order_id"))
 
 
 def analyze_phase(tables: ShopTables, stage: str, out: str, lines: DataFrame | None = None) -> DataFrame:
@@ -114,7 +115,7 @@ def analyze_phase(tables: ShopTables, stage: str, out: str, lines: DataFrame | N
         return reloaded
 
     put("rfm_segments", rfm.rfm_segments(lines))
-    put("product_similarity", recommend.product_similarity(recommend.purchase_matrix(lines)))
+    put("product_similarity", recommend.product_similarity(parquet_copy(recommend.purchase_matrix(lines), "purchases")))
     monthly = cut_lineage(timeseries.monthly_revenue_from_lines(lines, products))
     put("trend_coefficients", forecast.fit_trend(monthly))
     put("revenue_forecast", forecast.revenue_forecast(monthly))
@@ -280,7 +281,7 @@ def stage_roundtrip(tables: ShopTables, out: str) -> DataFrame:
 
     def similarity() -> DataFrame:
         lines = completed_lines_from_stage(spark, out, tables.shop_orders)
-        return recommend.product_similarity(cut_lineage(recommend.purchase_matrix(lines)))
+        return recommend.product_similarity(parquet_copy(recommend.purchase_matrix(lines), "purchases"))
 
     staged = {"clean_order_items": lambda: cleaning.clean_order_items(tables.order_items), "product_similarity": similarity}
     rows = []

@@ -1,6 +1,8 @@
 """Hand-built rows for the traps of each operator."""
 
 import datetime as dt
+import itertools
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -268,6 +270,33 @@ def test_similarity_and_recommendations_match_dense_numpy(spark, pairs_per_block
     assert recommend.recommend_products(matrix, 12345).count() == 0
 
 
+def test_similarity_shuffles_baskets_not_pairs(spark):
+    """There are far more pairs than purchases, so they must be added up where they are made."""
+    matrix = spark.createDataFrame([(1, 1, 2), (1, 2, 1), (1, 3, 1), (2, 1, 1), (2, 2, 4), (None, 1, 2), (None, 3, 1)],
+                                   "customer_id bigint, product_id bigint, quantity bigint")
+    similar = recommend.product_similarity(matrix)
+    plan = similar._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "keys=[product_a" not in plan
+    found = {(r.product_a, r.product_b): r.similarity for r in similar.collect()}
+    assert len(found) == 9 and found[1, 2] == found[2, 1] == 6 / (3 * np.sqrt(17)) and found[3, 3] == 1.0
+
+
+def test_pairs_are_added_up_in_lots(monkeypatch):
+    monkeypatch.setattr(recommend, "PAIRS_AT_ONCE", 3)
+    baskets = [[1, 2, 3, 5, 8], [2, 3], [1, 3, 8], [2, 3, 5, 5]]  # the last one lists a product twice
+    batches = [pa.RecordBatch.from_pydict({
+        "firsts": pa.array([list(range(len(b) - 1)) for b in part], pa.list_(pa.int32())), "products": part,
+        "units": part, "squares": [[4] * len(b) for b in part]}) for part in (baskets[:3], baskets[2:])]
+    expected = Counter()
+    for basket in baskets[:3] + baskets[2:]:
+        for a, b in itertools.combinations(basket, 2):
+            if a < b:
+                expected[a, b] += a * b
+    rows = [row for batch in recommend.sum_pairs(iter(batches)) for row in batch.to_pylist()]
+    assert {(r["product_a"], r["product_b"]): r["dot"] for r in rows} == expected and len(rows) == len(expected)
+    assert {r["norms"] for r in rows} == {4.0}
+
+
 def test_demand_drops_single_month_products(spark):
     lines = _lines(spark, [(1, 1, 5, 1), (1, 1, 3, 2), (2, 2, 4, 3), (1, 1, -2, 2)])
     got = {r.product_id: (r.months, r.mean_monthly_demand) for r in inventory.demand_stats(lines).collect()}
